@@ -10,16 +10,22 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.timestamps import format_wire_time, parse_reading_time
 from tagtide.operators.dimension import LEGACY_ALARM_KEY, decode_tag_dimension, load_tag_dimension
+from tagtide.operators.enrich import enrich_readings
 from tagtide.operators.envelope import decode_envelopes, explode_readings, validate_payloads
-from tagtide.operators.schema_docs import check_documents
-from tagtide.plans import ingest
+from tagtide.operators.jsontree import flatten_json
+from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
+from tagtide.plans import ingest, publish
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages
+from tagtide.sources.tables import existing_schema
+from tagtide.streaming.ingest import run_ingest_stream
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,4 +137,132 @@ def format_timestamps_relabelled_job(spark: SparkSession, folder: str) -> DataFr
     return readings.select("reading_id", format_wire_time(F.col("ts"), shift_minutes=330).alias("ts_text"))
 
 
+# --- more ingest runs --------------------------------------------------------
+
+def create_output_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the three output tables from their documents; report their columns."""
+    schemas = resolve_output_schemas(_table(spark, folder, "schema_docs"))
+    targets = ingest.IngestTargets.under(new_work_dir(spark, "tables"), schemas)
+    targets.prepare(spark)
+    rows = []
+    for name in ingest.OUTPUT_TABLES:
+        rows += describe_columns(name, existing_schema(spark, targets.paths[name]))
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
+
+
+# Messages published before this instant go to the first of two runs.
+TWO_RUN_SPLIT = dt.datetime(2026, 5, 8, tzinfo=dt.timezone.utc)
+
+
+def ingest_in_two_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two batch runs appending to the same tables; counts over the final tables."""
+    messages = _messages(spark, folder)
+    entries = _table(spark, folder, "tag_entries")
+    docs = _table(spark, folder, "schema_docs")
+    root = new_work_dir(spark, "ingest-two-runs")
+    split = F.lit(TWO_RUN_SPLIT).cast("timestamp")
+    ingest.run_ingest(spark, messages.filter(F.col("publish_time") < split), entries, docs, root)
+    run = ingest.run_ingest(spark, messages.filter(~(F.col("publish_time") < split)), entries, docs, root)
+    return ingest.count_rows_by_reason(spark, run.targets)
+
+
+def ingest_messages_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest stream over the message table, run until the input is processed."""
+    work = new_work_dir(spark, "ingest-stream")
+    targets = run_ingest_stream(
+        spark, table_path(folder, "telemetry_messages"), _table(spark, folder, "tag_entries"),
+        _table(spark, folder, "schema_docs"), f"{work}/tables", f"{work}/checkpoint")
+    return ingest.count_rows_by_reason(spark, targets)
+
+
+# --- enrichment of flat readings ------------------------------------------------
+
+def enrich_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device reading looked up in the tag dimension."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return enrich_readings(_table(spark, folder, "device_readings"), dimension)
+
+
+# --- publishing -----------------------------------------------------------------
+
+def publish_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """device_readings packed into envelopes, published, and read back."""
+    out = new_work_dir(spark, "published-readings")
+    publish.publish_readings(_table(spark, folder, "device_readings"), out)
+    return read_messages(spark, out).select(F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
+
+
+def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages copied to a new location and read back."""
+    out = new_work_dir(spark, "published-messages")
+    publish.copy_messages(spark, table_path(folder, "telemetry_messages"), out)
+    return publish.published_messages(spark, out).select("payload", "attributes")
+
+
+def roundtrip_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """device_readings packed into envelopes and decoded again."""
+    return publish.roundtrip_readings(_table(spark, folder, "device_readings"))
+
+
+# --- JSON flattening ------------------------------------------------------------
+
+def flatten_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leaf of every gateway status document."""
+    return flatten_json(spark, _table(spark, folder, "status_docs"), "doc_id", "body")
+
+
+def flatten_event_props_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leaf of the events' JSON property column."""
+    return flatten_json(spark, _table(spark, folder, "events"), "event_id", "props")
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["decode_tag_dimension"]
+
+
+# --- independent SQL statements of what some jobs return ---------------------
+# Standard SQL over the input tables (registered as views under their names),
+# written for DuckDB; the test suite compares the jobs with them.
+
+TAG_DIMENSION_SQL = r"""
+WITH per_tag AS (
+  SELECT tag_name, min(entry) AS entry FROM tag_entries GROUP BY tag_name
+), fixed AS (
+  SELECT tag_name, '[' || regexp_replace(entry, '"\s*=\s*', '":', 'g') || ']' AS arr FROM per_tag
+), parsed AS (
+  SELECT tag_name,
+         CASE WHEN json_valid(arr) AND json_array_length(arr) = 1 AND json_type(arr, '$[0]') = 'OBJECT'
+              THEN json_extract(arr, '$[0]') END AS j
+  FROM fixed
+), ids AS (
+  SELECT tag_name, j,
+         CASE WHEN json_type(j, '$.tid') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.tid') AS DOUBLE) END AS tid,
+         CASE WHEN json_type(j, '$.aid') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.aid') AS DOUBLE) END AS aid
+  FROM parsed
+)
+SELECT tag_name,
+       CASE WHEN tid = floor(tid) AND tid BETWEEN -2147483648 AND 2147483647 THEN CAST(tid AS INTEGER) END AS tag_id,
+       CASE WHEN aid = floor(aid) AND aid BETWEEN -2147483648 AND 2147483647 THEN CAST(aid AS INTEGER) END AS asset_id,
+       coalesce(json_type(j, '$.is_alarm') = 'BOOLEAN' AND CAST(json_extract(j, '$.is_alarm') AS BOOLEAN), false) AS alarm
+FROM ids
+"""
+
+ENRICHED_READINGS_SQL = f"""
+WITH dim AS ({TAG_DIMENSION_SQL})
+SELECT r.reading_id, r.tag_name, d.tag_id, d.asset_id, coalesce(d.alarm, false) AS alarm,
+       CASE WHEN d.tag_id IS NULL OR d.asset_id IS NULL THEN 'Not Found in cache' ELSE '' END AS reason
+FROM device_readings r LEFT JOIN dim d ON r.tag_name = d.tag_name
+"""
+
+WIRE_TIMES_SQL = """
+SELECT reading_id, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_text
+FROM device_readings
+"""
+
+RELABELLED_WIRE_TIMES_SQL = """
+SELECT reading_id,
+       strftime((ts AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE, '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_text
+FROM device_readings
+"""

@@ -86,9 +86,10 @@ class TagDimension:
     def broadcastable(self) -> bool:
         return self.n_tags <= BROADCAST_MAX_TAGS
 
-    def for_join(self) -> DataFrame:
-        """The dimension hinted for a broadcast join when its size allows it."""
-        return F.broadcast(self.frame) if self.broadcastable else self.frame
+    def for_join(self, *columns) -> DataFrame:
+        """The dimension (``columns`` of it) hinted for a broadcast join when its size allows it."""
+        frame = self.frame.select(*columns) if columns else self.frame
+        return F.broadcast(frame) if self.broadcastable else frame
 
     def release(self) -> None:
         (self.materialised or self.frame).unpersist()

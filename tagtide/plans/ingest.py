@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from tagtide.functions import envelope as env
 from tagtide.functions.timestamps import parse_reading_time
 from tagtide.operators.dimension import DEFAULT_ALARM_KEY, TagDimension, load_tag_dimension
+from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
 from tagtide.sources.messages import with_body_text
 from tagtide.sources.tables import prepare_tables, read_table, write_commit
@@ -43,7 +44,6 @@ INVALID_TABLE = "invalid_schema"
 OUTPUT_TABLES = (FACT_TABLE, ERROR_TABLE, INVALID_TABLE)
 
 # Reason texts written to the output tables.
-REASON_NOT_FOUND = "Not Found in cache"
 REASON_BAD_TIME = "Invalid timestamp"
 REASON_OUT_OF_RANGE = "Value out of range"
 REASON_INVALID_PAYLOAD = "error"
@@ -98,9 +98,7 @@ def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
     keyed = records.withColumn(
         "_key", F.when(F.col("is_reading"), F.col("tag_name"))
                  .otherwise(F.concat(F.lit("\u0000"), F.col("message_id").cast("string"))))
-    dim = dimension.frame.select(F.col("tag_name").alias("_key"), "tag_id", "asset_id", "alarm")
-    if dimension.broadcastable:
-        dim = F.broadcast(dim)
+    dim = dimension.for_join(F.col("tag_name").alias("_key"), "tag_id", "asset_id", "alarm")
     return keyed.join(dim, "_key", "left").drop("_key")
 
 
