@@ -85,7 +85,7 @@ def body_is_valid(parsed: Column) -> Column:
 
 def reading_quality(raw_q: Column) -> Column:
     """Quality as an int, from a number or numeric text (``"192"``, ``192.0``)."""
-    return raw_q.try_cast("double").cast("int")
+    return raw_q.try_cast("double").try_cast("int")
 
 
 def reading_value(raw_v: Column) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import envelope as env
-from tagtide.sources.messages import with_body_text
+from tagtide.sources.messages import spread, with_body_text
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    rows = with_body_text(messages)
+    rows = with_body_text(spread(messages))
     return rows.withColumn("_parsed", env.parse_body(F.col("payload")))
 
 

@@ -35,7 +35,7 @@ from tagtide.functions.timestamps import parse_reading_time
 from tagtide.operators.dimension import DEFAULT_ALARM_KEY, TagDimension, load_tag_dimension
 from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
-from tagtide.sources.messages import with_body_text
+from tagtide.sources.messages import spread, with_body_text
 from tagtide.sources.tables import prepare_tables, read_table, write_commit
 
 FACT_TABLE = "fact_main"
@@ -72,7 +72,7 @@ def message_records(messages: DataFrame) -> DataFrame:
     Valid rows yield one record per reading (``is_reading`` true), invalid
     rows one record holding the body text.  The body is parsed exactly once.
     """
-    bodies = with_body_text(messages)
+    bodies = with_body_text(spread(messages))
     parsed = bodies.select("message_id", "payload", "body_ok",
                            env.parse_body(F.col("payload")).alias("_parsed"))
     reading_records = F.transform(
@@ -165,9 +165,13 @@ class IngestTargets:
     def under(cls, root: str, schemas: dict[str, T.StructType]) -> "IngestTargets":
         return cls({name: f"{root.rstrip('/')}/{name}" for name in OUTPUT_TABLES}, schemas)
 
-    def prepare(self, spark: SparkSession) -> list[str]:
-        """Check existing tables against the schemas and create absent ones."""
-        return prepare_tables(spark, {n: (self.paths[n], self.schemas[n]) for n in OUTPUT_TABLES})
+    def prepare(self, spark: SparkSession, create: bool = True) -> list[str]:
+        """Check existing tables against the schemas and create absent ones.
+
+        With ``create`` false absent tables are only reported: a run that
+        writes a commit to every table creates them with that write.
+        """
+        return prepare_tables(spark, {n: (self.paths[n], self.schemas[n]) for n in OUTPUT_TABLES}, create)
 
     def write(self, routed: DataFrame, instant: dt.datetime, commit: str, replace: bool = False) -> None:
         for name, rows in table_rows(routed, instant).items():
@@ -209,7 +213,7 @@ def run_ingest(spark: SparkSession, messages: DataFrame, tag_entries: DataFrame,
     targets = IngestTargets.under(tables_root, resolve_output_schemas(schema_docs))
     dimension = load_tag_dimension(tag_entries, alarm_key)
     try:
-        created = targets.prepare(spark)
+        created = targets.prepare(spark, create=False)
         commit = f"run-{instant.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         write_routed(route_messages(messages, dimension), targets, instant, commit)
     finally:

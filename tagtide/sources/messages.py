@@ -47,6 +47,21 @@ def read_message_table(spark: SparkSession, path: str, stream: bool = False,
     return reader.parquet(stream_path(path))
 
 
+def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    A single unsplittable file (one parquet row group, a small micro-batch)
+    arrives as one or two partitions, and the ingest plan has no shuffle that
+    would add parallelism later.  Such inputs are redistributed round-robin;
+    inputs that already have enough partitions, as any large table does,
+    are left untouched, so no shuffle is added at scale.
+    """
+    wanted = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= wanted:
+        return frame
+    return frame.repartition(wanted)
+
+
 def body_text(data: Column) -> Column:
     """Body bytes as UTF-8 text; each invalid byte becomes U+FFFD, null stays null."""
     return F.make_valid_utf8(data.cast("string"))

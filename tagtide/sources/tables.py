@@ -64,12 +64,13 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.parquet(f"{path.rstrip('/')}/created-{uuid.uuid4().hex}")
 
 
-def prepare_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> list[str]:
+def prepare_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]],
+                   create: bool = True) -> list[str]:
     """Check every table against its schema, then create the absent ones.
 
     ``tables`` maps a name to ``(path, schema)``.  All checks happen before
     any table is created, so a mismatch leaves every table untouched.
-    Returns the names of the created tables.
+    Returns the names of the absent tables (created unless ``create`` is false).
     """
     absent = []
     for name, (path, schema) in tables.items():
@@ -78,7 +79,7 @@ def prepare_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructTyp
             absent.append(name)
         else:
             check_compatible(path, found, schema)
-    for name in absent:
+    for name in absent if create else []:
         path, schema = tables[name]
         create_table(spark, path, schema)
     return absent
