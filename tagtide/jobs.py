@@ -26,6 +26,7 @@ from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages
 from tagtide.sources.tables import existing_schema
 from tagtide.streaming.ingest import run_ingest_stream
+from tagtide.streaming.publish import run_publish_stream
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -193,6 +194,15 @@ def publish_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_messages(spark, out).select(F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
 
 
+def publish_readings_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """device_readings read as a stream, published one complete envelope per message."""
+    source = table_path(folder, "device_readings")
+    work = new_work_dir(spark, "publish-stream")
+    run_publish_stream(spark, source, spark.read.parquet(source).schema, work, f"{work}/messages")
+    return read_messages(spark, f"{work}/messages").select(
+        F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
+
+
 def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages copied to a new location and read back."""
     out = new_work_dir(spark, "published-messages")

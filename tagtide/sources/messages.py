@@ -38,9 +38,13 @@ def stream_path(path: str) -> str:
 
 def read_message_table(spark: SparkSession, path: str, stream: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw message rows with the declared schema, as a batch or a stream."""
+    """Raw message rows with the declared schema, as a batch or a stream.
+
+    Batch reads include files in sub-folders, where publishers place each
+    commit of messages.
+    """
     if not stream:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+        return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -77,3 +77,43 @@ def test_copied_messages_read_back_unchanged(spark, sf001):
                      for r in publish.published_messages(spark, out).collect())
     assert copied == original
     assert sum(original.values()) == spark.read.parquet(source).count()
+
+
+def test_stream_publishes_each_envelope_once_and_whole(spark, sf001):
+    from tagtide.streaming.publish import run_publish_stream
+    readings = spark.read.parquet(table_path(sf001, "device_readings"))
+    work = new_work_dir(spark, "test-publish-stream")
+    # readings in four files, in reading order: envelopes are cut across files
+    readings.repartitionByRange(4, "reading_id").write.parquet(f"{work}/source")
+    out = f"{work}/messages"
+    run_publish_stream(spark, f"{work}/source", readings.schema, f"{work}/publisher", out,
+                       max_files_per_trigger=1)
+    back = read_messages(spark, out).collect()
+    ids = [int(r.message_id) for r in back]
+    assert len(ids) == len(set(ids))
+    assert {int(r.message_id): json.loads(r.payload) for r in back} == _expected_payloads(readings.collect())
+    # flushing again publishes nothing new
+    from tagtide.streaming.publish import publish_sealed
+    publish_sealed(spark, f"{work}/publisher/staging", out, f"{work}/publisher/published", "final")
+    assert read_messages(spark, out).count() == len(ids)
+
+
+def test_quiet_sealing_holds_back_late_readings(spark, sf001):
+    from tagtide.streaming.publish import run_publish_stream
+    readings = spark.read.parquet(table_path(sf001, "device_readings"))
+    work = new_work_dir(spark, "test-publish-quiet")
+    readings.repartitionByRange(4, "reading_id").write.parquet(f"{work}/source")
+    out = f"{work}/messages"
+    run_publish_stream(spark, f"{work}/source", readings.schema, f"{work}/publisher", out,
+                       quiet_batches=1, max_files_per_trigger=1)
+    back = read_messages(spark, out).collect()
+    ids = [int(r.message_id) for r in back]
+    assert len(ids) == len(set(ids))
+    expected = _expected_payloads(readings.collect())
+    assert set(ids) == set(expected)
+    # an envelope goes out once; it may lack readings that arrived after it was sealed
+    for r in back:
+        got = json.loads(r.payload)
+        want = expected[int(r.message_id)]
+        for tag, items in got.items():
+            assert all(item in want[tag] for item in items)
