@@ -14,8 +14,18 @@ from tagtide.sources.messages import spread, with_body_text
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
+    """Rows with the body parsed once (``_parsed``) and its readings flattened (``_flat``).
+
+    Each is referenced more than once downstream, so the optimizer keeps
+    them in projections of their own instead of inlining them per use.
+    """
     rows = with_body_text(spread(messages))
-    return rows.withColumn("_parsed", env.parse_body(F.col("payload")))
+    parsed = rows.withColumn("_parsed", env.parse_body(F.col("payload")))
+    return parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
+
+
+def _is_valid() -> F.Column:
+    return F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))
 
 
 def validate_payloads(messages: DataFrame) -> DataFrame:
@@ -25,10 +35,7 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
     well-formed envelope (see ``functions.envelope.body_is_valid``).
     """
     parsed = _parsed(messages)
-    return parsed.select(
-        "message_id",
-        (F.col("body_ok") & env.body_is_valid(F.col("_parsed"))).alias("is_valid"),
-    )
+    return parsed.select("message_id", _is_valid().alias("is_valid"))
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
@@ -36,14 +43,12 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     # A generator instead of a filter: a filter on the validity flag would be
     # pushed below the projection and parse the body a second time.
-    ok = F.col("body_ok") & env.body_is_valid(F.col("_parsed"))
-    decoded = F.when(ok, F.array(F.struct(env.typed_envelope(F.col("_parsed")).alias("envelope"))))
+    decoded = F.when(_is_valid(), F.array(F.struct(env.typed_envelope(F.col("_parsed")).alias("envelope"))))
     return parsed.select("message_id", F.inline(decoded))
 
 
 def explode_readings(messages: DataFrame) -> DataFrame:
     """``message_id, tag_name, position, q, v, ts``: one row per reading of valid rows."""
     parsed = _parsed(messages)
-    readings = F.when(F.col("body_ok") & env.body_is_valid(F.col("_parsed")),
-                      env.reading_rows(F.col("_parsed")))
+    readings = F.when(_is_valid(), env.reading_rows(F.col("_flat")))
     return parsed.select("message_id", F.inline(readings))

@@ -75,17 +75,21 @@ def message_records(messages: DataFrame) -> DataFrame:
     bodies = with_body_text(spread(messages))
     parsed = bodies.select("message_id", "payload", "body_ok",
                            env.parse_body(F.col("payload")).alias("_parsed"))
+    # kept in its own projection: used by the validity check and the records
+    flat = parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
     reading_records = F.transform(
-        env.reading_rows(F.col("_parsed")),
-        lambda r: F.struct(F.lit(True).alias("is_reading"), r["tag_name"], r["position"],
-                           r["q"], r["v"], r["ts"], F.lit(None).cast("string").alias("payload")))
+        F.col("_flat"),
+        lambda r: F.struct(F.lit(True).alias("is_reading"), r["tag_name"].alias("tag_name"),
+                           r["position"].alias("position"), r["q_number"].try_cast("int").alias("q"),
+                           r["v_number"].alias("v"), r["ts"].alias("ts"),
+                           F.lit(None).cast("string").alias("payload")))
     dead_letter = F.array(F.struct(
         F.lit(False).alias("is_reading"), F.lit(None).cast("string").alias("tag_name"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("q"),
         F.lit(None).cast("double").alias("v"), F.lit(None).cast("string").alias("ts"),
         F.col("payload").alias("payload")))
-    valid = F.col("body_ok") & env.body_is_valid(F.col("_parsed"))
-    return parsed.select("message_id", F.inline(F.when(valid, reading_records).otherwise(dead_letter)))
+    valid = F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))
+    return flat.select("message_id", F.inline(F.when(valid, reading_records).otherwise(dead_letter)))
 
 
 def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
