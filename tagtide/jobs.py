@@ -124,6 +124,12 @@ def reconcile_ingest_routes_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.reconcile_routes(_messages(spark, folder), dimension)
 
 
+def ingest_health_by_gateway_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and day: messages, invalid messages and routes of their readings."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return ingest.ingest_health(_messages(spark, folder), dimension)
+
+
 # --- timestamps ----------------------------------------------------------------
 
 def format_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,14 +66,14 @@ def iso_text(instant: dt.datetime) -> str:
     return instant.strftime("%Y-%m-%dT%H:%M:%S.") + f"{instant.microsecond // 1000:03d}Z"
 
 
-def message_records(messages: DataFrame) -> DataFrame:
-    """``message_id`` plus the output records of every message row.
+def message_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``message_id`` (and the ``carry`` columns) plus the output records of every message row.
 
     Valid rows yield one record per reading (``is_reading`` true), invalid
     rows one record holding the body text.  The body is parsed exactly once.
     """
     bodies = with_body_text(spread(messages))
-    parsed = bodies.select("message_id", "payload", "body_ok",
+    parsed = bodies.select("message_id", *carry, "payload", "body_ok",
                            env.parse_body(F.col("payload")).alias("_parsed"))
     # kept in its own projection: used by the validity check and the records
     flat = parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
@@ -89,7 +89,8 @@ def message_records(messages: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("v"), F.lit(None).cast("string").alias("ts"),
         F.col("payload").alias("payload")))
     valid = F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))
-    return flat.select("message_id", F.inline(F.when(valid, reading_records).otherwise(dead_letter)))
+    return flat.select("message_id", *carry,
+                       F.inline(F.when(valid, reading_records).otherwise(dead_letter)))
 
 
 def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
@@ -106,7 +107,7 @@ def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
     return keyed.join(dim, "_key", "left").drop("_key")
 
 
-def route(enriched: DataFrame) -> DataFrame:
+def route(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Target table, reason and typed output values of every record."""
     hit = F.col("tag_id").isNotNull() & F.col("asset_id").isNotNull()
     payload_ts = parse_reading_time(F.col("ts"))
@@ -117,7 +118,7 @@ def route(enriched: DataFrame) -> DataFrame:
               .when(F.col("v").isNotNull() & value.isNull(), F.lit(REASON_OUT_OF_RANGE))
               .otherwise(F.lit("")))
     routed = enriched.select(
-        "message_id", "is_reading", "position",
+        "message_id", *carry, "is_reading", "position",
         reason.alias("reason"),
         F.when(hit, F.col("tag_id")).alias("tag_id"),
         F.when(hit, F.col("asset_id")).alias("asset_id"),
@@ -134,9 +135,12 @@ def route(enriched: DataFrame) -> DataFrame:
     return routed.withColumn("target", target)
 
 
-def route_messages(messages: DataFrame, dimension: TagDimension) -> DataFrame:
-    """Every output record of ``messages`` with its target and reason."""
-    return route(enrich_records(message_records(messages), dimension))
+def route_messages(messages: DataFrame, dimension: TagDimension, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every output record of ``messages`` with its target and reason.
+
+    ``carry`` names input columns kept on every record (for reports).
+    """
+    return route(enrich_records(message_records(messages, carry), dimension), carry)
 
 
 def table_rows(routed: DataFrame, instant: dt.datetime) -> dict[str, DataFrame]:
@@ -277,3 +281,33 @@ def reconcile_routes(messages: DataFrame, dimension: TagDimension) -> DataFrame:
         F.coalesce(F.col("_fact") / F.col("copies"), F.lit(0)).cast("int").alias("to_fact"),
         F.coalesce(F.col("_err") / F.col("copies"), F.lit(0)).cast("int").alias("to_errors"),
     )
+
+
+def ingest_health(messages: DataFrame, dimension: TagDimension) -> DataFrame:
+    """Per publishing gateway and UTC day: messages and where their readings went.
+
+    ``gateway`` is the message ordering key ('' when the publisher set none),
+    ``day`` the UTC date of the broker publish time.  Both aggregations are
+    combined map-side before the shuffle, so a gateway sending a large share
+    of all messages costs one partial row per task, not a hot partition.
+    """
+    keys = [F.col("ordering_key").alias("gateway"),
+            F.date_from_unix_date(F.floor(F.unix_seconds("publish_time") / 86400).cast("int")).alias("day")]
+    per_message = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"))
+    routed = route_messages(messages, dimension, carry=("ordering_key", "publish_time"))
+
+    def n(condition):
+        return F.count(F.when(condition, 1))
+
+    per_record = routed.groupBy(*keys).agg(
+        n(~F.col("is_reading")).alias("invalid_messages"),
+        n(F.col("is_reading")).alias("readings"),
+        n(F.col("target") == FACT_TABLE).alias("to_fact"),
+        n(F.col("reason") == REASON_NOT_FOUND).alias("not_found"),
+        n(F.col("reason") == REASON_BAD_TIME).alias("invalid_timestamp"),
+        n(F.col("reason") == REASON_OUT_OF_RANGE).alias("value_out_of_range"),
+    )
+    joined = per_message.join(per_record, ["gateway", "day"], "left")
+    counts = ["invalid_messages", "readings", "to_fact", "not_found", "invalid_timestamp", "value_out_of_range"]
+    return joined.select("gateway", "day", "messages",
+                         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
