@@ -209,21 +209,29 @@ class IngestRun:
 
 def run_ingest(spark: SparkSession, messages: DataFrame, tag_entries: DataFrame,
                schema_docs: DataFrame, tables_root: str, now: dt.datetime | None = None,
-               alarm_key: str = DEFAULT_ALARM_KEY) -> IngestRun:
+               alarm_key: str = DEFAULT_ALARM_KEY, run_id: str | None = None) -> IngestRun:
     """Batch ingest: append the routed messages to the three tables.
 
     Schema documents and the dimension are checked, and existing tables are
     compared with the documents, before anything is written.  Absent tables
-    are created; existing rows are never rewritten.  Every row of the run
-    shares one processing instant.
+    are created by the run's first write; existing rows are never rewritten.
+    Every row of the run shares one processing instant.
+
+    ``run_id`` names the run's commit in every table.  A run repeated with the
+    same id (after a failure part-way through its three writes) replaces that
+    commit instead of adding rows a second time; without it each run gets a
+    fresh id.
     """
     instant = processing_instant(now)
     targets = IngestTargets.under(tables_root, resolve_output_schemas(schema_docs))
     dimension = load_tag_dimension(tag_entries, alarm_key)
     try:
         created = targets.prepare(spark, create=False)
-        commit = f"run-{instant.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        write_routed(route_messages(messages, dimension), targets, instant, commit)
+        if run_id is None:
+            commit, replace = f"run-{instant.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}", False
+        else:
+            commit, replace = f"run-{run_id}", True
+        write_routed(route_messages(messages, dimension), targets, instant, commit, replace)
     finally:
         dimension.release()
     return IngestRun(targets, commit, instant, created)
