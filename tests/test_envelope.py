@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 
-from relaxed_json import body_is_valid as reference_is_valid
+from relaxed_json import body_is_valid as brute_force_is_valid
 from tagtide.operators.envelope import decode_envelopes, explode_readings, validate_payloads
 from tagtide.sources.messages import read_message_table
 from tagtide.session import table_path
@@ -49,8 +49,8 @@ def test_body_rule_on_edge_cases(cases):
     assert not wrong
 
 
-def test_reference_checker_agrees_with_cases():
-    wrong = [b for b, ok in BODY_CASES if reference_is_valid(b) != ok]
+def test_brute_force_checker_agrees_with_cases():
+    wrong = [b for b, ok in BODY_CASES if brute_force_is_valid(b) != ok]
     assert not wrong
 
 
@@ -71,7 +71,7 @@ def test_validation_matches_brute_force_on_message_table(spark, sf001):
             text = None if r.data is None else bytes(r.data).decode("utf-8")
         except UnicodeDecodeError:
             text = None
-        expected.add((r.message_id, reference_is_valid(text)))
+        expected.add((r.message_id, brute_force_is_valid(text)))
     assert got == expected
 
 
@@ -104,7 +104,7 @@ def test_explode_counts_on_message_table(spark, sf001):
             text = None if r.data is None else bytes(r.data).decode("utf-8")
         except UnicodeDecodeError:
             continue
-        if reference_is_valid(text):
+        if brute_force_is_valid(text):
             env = parse(text)
             assert isinstance(env, Obj)
             expected += sum(len(v) for _, v in env)
