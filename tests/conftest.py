@@ -39,3 +39,12 @@ def sf001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dirty_dir(data_dir, request) -> str:
+    """A table folder: the regular sf0.01 tables, then the copy with extra nulls and repeats."""
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder

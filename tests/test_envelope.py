@@ -62,8 +62,8 @@ def test_invalid_utf8_fails(spark):
     assert got == {"bad": False, "bad2": False, "good": True}
 
 
-def test_validation_matches_brute_force_on_message_table(spark, sf001):
-    messages = read_message_table(spark, table_path(sf001, "telemetry_messages"))
+def test_validation_matches_brute_force_on_message_table(spark, dirty_dir):
+    messages = read_message_table(spark, table_path(dirty_dir, "telemetry_messages"))
     got = {(r.message_id, r.is_valid) for r in validate_payloads(messages).collect()}
     expected = set()
     for r in messages.select("message_id", "data").collect():
@@ -94,9 +94,9 @@ def test_explode_keeps_repeats_and_positions(spark):
     assert out == [("m", "T", 0, 1, None, None)] * 2 + [("m", "T", 1, 1, None, None)] * 2
 
 
-def test_explode_counts_on_message_table(spark, sf001):
+def test_explode_counts_on_message_table(spark, dirty_dir):
     from relaxed_json import Obj, parse
-    messages = read_message_table(spark, table_path(sf001, "telemetry_messages"))
+    messages = read_message_table(spark, table_path(dirty_dir, "telemetry_messages"))
     n = explode_readings(messages).count()
     expected = 0
     for r in messages.select("data").collect():

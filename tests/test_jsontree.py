@@ -64,13 +64,13 @@ def test_edge_cases(spark):
     assert _got(flatten_json(spark, frame, "doc_id", "body"), "doc_id") == _expected(docs)
 
 
-def test_status_documents(spark, sf001):
-    docs = spark.read.parquet(table_path(sf001, "status_docs")).select("doc_id", "body")
+def test_status_documents(spark, dirty_dir):
+    docs = spark.read.parquet(table_path(dirty_dir, "status_docs")).select("doc_id", "body")
     got = _got(flatten_json(spark, docs, "doc_id", "body"), "doc_id")
     assert got == _expected([tuple(r) for r in docs.collect()])
 
 
-def test_event_props(spark, sf001):
-    events = spark.read.parquet(table_path(sf001, "events")).select("event_id", "props")
+def test_event_props(spark, dirty_dir):
+    events = spark.read.parquet(table_path(dirty_dir, "events")).select("event_id", "props")
     got = _got(flatten_json(spark, events, "event_id", "props"), "event_id")
     assert got == _expected([tuple(r) for r in events.collect()])

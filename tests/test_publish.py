@@ -41,8 +41,8 @@ def _expected_payloads(rows):
     return out
 
 
-def test_published_payloads_equal_brute_force(spark, sf001):
-    readings = spark.read.parquet(table_path(sf001, "device_readings"))
+def test_published_payloads_equal_brute_force(spark, dirty_dir):
+    readings = spark.read.parquet(table_path(dirty_dir, "device_readings"))
     out = new_work_dir(spark, "test-publish")
     publish.publish_readings(readings, out, attributes={"encoding": "json"})
     back = read_messages(spark, out).collect()
@@ -55,8 +55,8 @@ def test_published_payloads_equal_brute_force(spark, sf001):
     assert attrs == {(("encoding", "json"),)}
 
 
-def test_roundtrip_returns_the_readings(spark, sf001):
-    readings = spark.read.parquet(table_path(sf001, "device_readings"))
+def test_roundtrip_returns_the_readings(spark, dirty_dir):
+    readings = spark.read.parquet(table_path(dirty_dir, "device_readings"))
     got = Counter(tuple(r) for r in publish.roundtrip_readings(readings).collect())
     truncated = F.timestamp_micros(F.floor(F.unix_micros("ts") / 1000) * 1000)
     expected_df = readings.select(
@@ -67,8 +67,8 @@ def test_roundtrip_returns_the_readings(spark, sf001):
     assert got == expected
 
 
-def test_copied_messages_read_back_unchanged(spark, sf001):
-    source = table_path(sf001, "telemetry_messages")
+def test_copied_messages_read_back_unchanged(spark, dirty_dir):
+    source = table_path(dirty_dir, "telemetry_messages")
     out = new_work_dir(spark, "test-copy")
     publish.copy_messages(spark, source, out)
     original = Counter((r.payload, tuple(sorted(r.attributes.items())))
