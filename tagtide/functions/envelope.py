@@ -52,6 +52,15 @@ def raw_envelope(parsed: Column) -> Column:
     return F.get(parsed, 0)
 
 
+def absent_reading() -> Column:
+    """A flat-reading element with ``present`` false and no values."""
+    return F.struct(
+        F.lit(False).alias("present"), F.lit(None).cast("string").alias("tag_name"),
+        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("raw_q"),
+        F.lit(None).cast("string").alias("raw_v"), F.lit(None).cast("double").alias("q_number"),
+        F.lit(None).cast("double").alias("v_number"), F.lit(None).cast("string").alias("ts"))
+
+
 def flat_readings(parsed: Column) -> Column:
     """Every reading of the envelope, with its numbers parsed once.
 
@@ -60,11 +69,7 @@ def flat_readings(parsed: Column) -> Column:
     tag's array.  A null reading, or a tag mapped to null instead of an
     array, appears as an element with ``present`` false.
     """
-    absent = F.array(F.struct(
-        F.lit(False).alias("present"), F.lit(None).cast("string").alias("tag_name"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("raw_q"),
-        F.lit(None).cast("string").alias("raw_v"), F.lit(None).cast("double").alias("q_number"),
-        F.lit(None).cast("double").alias("v_number"), F.lit(None).cast("string").alias("ts")))
+    absent = F.array(absent_reading())
     return F.flatten(F.transform(
         F.map_entries(raw_envelope(parsed)),
         lambda entry: F.coalesce(

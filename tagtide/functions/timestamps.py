@@ -21,7 +21,6 @@ READING_TIME_PATTERN = (
 # The message wire format: UTC with milliseconds and a literal Z.
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
-_NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -31,19 +30,26 @@ def parse_reading_time(text: Column) -> Column:
     A missing zone means UTC, an offset is subtracted, a date alone is
     midnight.  Calendar and clock validity (30 February, hour 24, second 60)
     is left to Spark's strict datetime parser, which yields null for them.
+
+    One regular-expression match checks the shape; since a matching text has
+    its parts at fixed places, they are then cut out with plain substring
+    operations and reassembled as ``yyyy-MM-ddTHH:mm:ss.ffffff+HH:mm``, whose
+    explicit offset makes the result independent of the session time zone.
     """
-    date = F.regexp_extract(text, READING_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, READING_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, READING_TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, READING_TIME_PATTERN, 4)
-    offset = F.when(zone.isin("", "Z", " UTC"), F.lit("+00:00")).otherwise(zone)
-    normalised = F.concat(
-        date, F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."), F.rpad(fraction, 6, "0"), offset,
-    )
-    return F.when(text.rlike(READING_TIME_PATTERN),
-                  F.try_to_timestamp(normalised, F.lit(_NORMALISED_FORMAT)))
+    rest = F.substring(text, 20, 64)  # after yyyy-MM-ddTHH:mm:ss: fraction and zone
+    rest_len = F.length(rest)
+    zone_len = (F.when(rest.endswith("Z"), F.lit(1))
+                .when(rest.endswith(" UTC"), F.lit(4))
+                .when((rest_len >= 6) & F.substring(rest, -6, 1).isin("+", "-"), F.lit(6))
+                .otherwise(F.lit(0)))
+    fraction = F.when(rest.startswith("."), rest.substr(F.lit(2), rest_len - zone_len - 1)).otherwise(F.lit(""))
+    offset = F.when(zone_len == 6, rest.substr(rest_len - 5, F.lit(6))).otherwise(F.lit("+00:00"))
+    clock = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
+    normalised = F.concat(F.substring(text, 1, 10), F.lit("T"), clock, F.lit("."),
+                          F.rpad(fraction, 6, "0"), offset)
+    # The string-to-timestamp cast reads this ISO form without a formatter and
+    # yields null for impossible dates and clock times.
+    return F.when(text.rlike(READING_TIME_PATTERN), normalised.try_cast("timestamp"))
 
 
 def format_wire_time(ts: Column, shift_minutes: int = 0) -> Column:

@@ -75,22 +75,22 @@ def message_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     bodies = with_body_text(spread(messages))
     parsed = bodies.select("message_id", *carry, "payload", "body_ok",
                            env.parse_body(F.col("payload")).alias("_parsed"))
-    # kept in its own projection: used by the validity check and the records
+    # kept in its own projection: used by the validity check and the generator
     flat = parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
-    reading_records = F.transform(
-        F.col("_flat"),
-        lambda r: F.struct(F.lit(True).alias("is_reading"), r["tag_name"].alias("tag_name"),
-                           r["position"].alias("position"), r["q_number"].try_cast("int").alias("q"),
-                           r["v_number"].alias("v"), r["ts"].alias("ts"),
-                           F.lit(None).cast("string").alias("payload")))
-    dead_letter = F.array(F.struct(
-        F.lit(False).alias("is_reading"), F.lit(None).cast("string").alias("tag_name"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("q"),
-        F.lit(None).cast("double").alias("v"), F.lit(None).cast("string").alias("ts"),
-        F.col("payload").alias("payload")))
-    valid = F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))
-    return flat.select("message_id", *carry,
-                       F.inline(F.when(valid, reading_records).otherwise(dead_letter)))
+    judged = flat.select("message_id", *carry, "payload", "_flat",
+                         (F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))).alias("_valid"))
+    # A valid body yields its readings (all present); an invalid one a single
+    # absent element that stands for the dead letter.  Only dead letters keep
+    # the body text, so a long body is not copied onto each of its readings.
+    generated = judged.select(
+        "message_id", *carry, F.when(~F.col("_valid"), F.col("payload")).alias("payload"),
+        F.inline(F.when(F.col("_valid"), F.col("_flat")).otherwise(F.array(env.absent_reading()))))
+    return generated.select(
+        "message_id", *carry,
+        F.col("present").alias("is_reading"), "tag_name", "position",
+        F.col("q_number").try_cast("int").alias("q"), F.col("v_number").alias("v"), "ts",
+        "payload",
+    )
 
 
 def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
@@ -109,25 +109,30 @@ def enrich_records(records: DataFrame, dimension: TagDimension) -> DataFrame:
 
 def route(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Target table, reason and typed output values of every record."""
-    hit = F.col("tag_id").isNotNull() & F.col("asset_id").isNotNull()
-    payload_ts = parse_reading_time(F.col("ts"))
-    value = F.col("v").try_cast(VALUE_TYPE)
+    # The parsed time, the rounded value and the lookup result are each used
+    # by the reason and by an output column; computing them in a projection
+    # of their own evaluates each once per record.
+    typed = enriched.select(
+        "message_id", *carry, "is_reading", "position", "tag_name", "payload", "v", "q",
+        (F.col("tag_id").isNotNull() & F.col("asset_id").isNotNull()).alias("_hit"),
+        "tag_id", "asset_id", "alarm",
+        parse_reading_time(F.col("ts")).alias("payload_timestamp"),
+        F.col("v").try_cast(VALUE_TYPE).alias("value"),
+    )
     reason = (F.when(~F.col("is_reading"), F.lit(REASON_INVALID_PAYLOAD))
-              .when(~hit, F.lit(REASON_NOT_FOUND))
-              .when(payload_ts.isNull(), F.lit(REASON_BAD_TIME))
-              .when(F.col("v").isNotNull() & value.isNull(), F.lit(REASON_OUT_OF_RANGE))
+              .when(~F.col("_hit"), F.lit(REASON_NOT_FOUND))
+              .when(F.col("payload_timestamp").isNull(), F.lit(REASON_BAD_TIME))
+              .when(F.col("v").isNotNull() & F.col("value").isNull(), F.lit(REASON_OUT_OF_RANGE))
               .otherwise(F.lit("")))
-    routed = enriched.select(
+    routed = typed.select(
         "message_id", *carry, "is_reading", "position",
         reason.alias("reason"),
-        F.when(hit, F.col("tag_id")).alias("tag_id"),
-        F.when(hit, F.col("asset_id")).alias("asset_id"),
+        F.when(F.col("_hit"), F.col("tag_id")).alias("tag_id"),
+        F.when(F.col("_hit"), F.col("asset_id")).alias("asset_id"),
         F.when(F.col("is_reading"), F.coalesce(F.col("alarm"), F.lit(False))).alias("alarm"),
-        "tag_name",
-        value.alias("value"),
+        "tag_name", "value",
         F.col("q").cast(VALUE_TYPE).alias("quality"),
-        payload_ts.alias("payload_timestamp"),
-        "payload",
+        "payload_timestamp", "payload",
     )
     target = (F.when(~F.col("is_reading"), F.lit(INVALID_TABLE))
               .when(F.col("reason") == "", F.lit(FACT_TABLE))
