@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.timestamps import format_wire_time, parse_reading_time
-from tagtide.operators.dimension import LEGACY_ALARM_KEY, decode_tag_dimension, load_tag_dimension
+from tagtide.operators.dimension import LEGACY_ALARM_KEY, load_tag_dimension
 from tagtide.operators.enrich import enrich_readings
 from tagtide.operators.envelope import decode_envelopes, explode_readings, validate_payloads
 from tagtide.operators.jsontree import flatten_json
@@ -233,7 +233,6 @@ def flatten_event_props_job(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_json(spark, _table(spark, folder, "events"), "event_id", "props")
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["decode_tag_dimension"]
 
 
 # --- independent SQL statements of what some jobs return ---------------------
