@@ -41,7 +41,10 @@ def check_documents(docs: DataFrame) -> DataFrame:
     A document is readable when its body is exactly one JSON object holding
     an array ``fields`` of objects, each with a string ``name`` and ``type``.
     ``unknown_types`` lists types outside the known four, first seen first.
+    A key repeated within an object keeps its last value (the variant parser
+    is switched to allow repeated keys for this).
     """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f'\n,"{_END}"]')))
     root = F.try_variant_get(wrapped, "$[0]", "variant")
     fields = F.try_variant_get(root, "$.fields", "array<variant>")
