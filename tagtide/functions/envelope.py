@@ -52,67 +52,42 @@ def raw_envelope(parsed: Column) -> Column:
     return F.get(parsed, 0)
 
 
-def absent_reading() -> Column:
-    """A flat-reading element with ``present`` false and no values."""
-    return F.struct(
-        F.lit(False).alias("present"), F.lit(None).cast("string").alias("tag_name"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("raw_q"),
-        F.lit(None).cast("string").alias("raw_v"), F.lit(None).cast("double").alias("q_number"),
-        F.lit(None).cast("double").alias("v_number"), F.lit(None).cast("string").alias("ts"))
-
-
-def flat_readings(parsed: Column) -> Column:
-    """Every reading of the envelope, with its numbers parsed once.
-
-    ``array<struct<present, tag_name, position, raw_q, raw_v, q_number,
-    v_number, ts>>`` in body order; ``position`` is the index within the
-    tag's array.  A null reading, or a tag mapped to null instead of an
-    array, appears as an element with ``present`` false.
-    """
-    absent = F.array(absent_reading())
-    return F.flatten(F.transform(
-        F.map_entries(raw_envelope(parsed)),
-        lambda entry: F.coalesce(
-            F.transform(entry["value"], lambda raw, i: F.struct(
-                raw.isNotNull().alias("present"),
-                entry["key"].alias("tag_name"),
-                i.alias("position"),
-                raw["q"].alias("raw_q"),
-                raw["v"].alias("raw_v"),
-                raw["q"].try_cast("double").alias("q_number"),
-                raw["v"].try_cast("double").alias("v_number"),
-                raw["ts"].alias("ts"),
-            )),
-            absent,
-        ),
-    ))
-
-
-def flat_reading_is_valid(r: Column) -> Column:
-    """A present reading whose q is absent or a 32-bit whole number and v absent or finite."""
-    q, v = r["q_number"], r["v_number"]
-    return (r["present"]
-            & (r["raw_q"].isNull() | (q.isNotNull() & (q == F.floor(q)) & q.between(_INT_MIN, _INT_MAX)))
-            & (r["raw_v"].isNull() | (v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))))
+def _whole_int(text: Column) -> Column:
+    number = text.try_cast("double")
+    return number.isNotNull() & (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
+
+
+def _finite(text: Column) -> Column:
+    number = text.try_cast("double")
+    return number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
 
 
-def body_is_valid(parsed: Column, flat: Column | None = None) -> Column:
-    """True when the parsed body is exactly one well-formed envelope; never null.
+def reading_is_valid(raw: Column) -> Column:
+    """A present reading whose q is absent or a 32-bit whole number and v absent or finite."""
+    return (raw.isNotNull()
+            & (raw["q"].isNull() | _whole_int(raw["q"]))
+            & (raw["v"].isNull() | _finite(raw["v"])))
+
 
-    ``flat`` may pass an already computed ``flat_readings(parsed)``.
-    """
+def body_is_valid(parsed: Column) -> Column:
+    """True when the parsed body is exactly one well-formed envelope; never null."""
     envelope = raw_envelope(parsed)
-    flat = flat if flat is not None else flat_readings(parsed)
     checks = (
         (F.size(parsed) == 2)
         & (F.map_keys(F.get(parsed, 1)) == F.array(F.lit(_END_KEY)))
         & envelope.isNotNull()
         & (F.size(F.array_distinct(F.map_keys(envelope))) == F.size(envelope))
-        & F.forall(flat, flat_reading_is_valid)
+        & F.forall(F.map_values(envelope),
+                   lambda readings: readings.isNotNull() & F.forall(readings, reading_is_valid))
     )
     return F.coalesce(checks, F.lit(False))
 
 
+def dead_letter_envelope() -> Column:
+    """A one-entry envelope holding one null reading: the single record of an invalid body."""
+    return F.create_map(F.lit(""), F.array(F.lit(None).cast(RAW_READING_TYPE)))
+
+
 def reading_quality(raw_q: Column) -> Column:
     """Quality as an int, from a number or numeric text (``"192"``, ``192.0``)."""
     return raw_q.try_cast("double").try_cast("int")
@@ -133,10 +108,3 @@ def typed_envelope(parsed: Column) -> Column:
     """The envelope with typed readings, ``map<string, array<struct<q,v,ts>>>``."""
     return F.transform_values(raw_envelope(parsed),
                               lambda _tag, readings: F.transform(readings, typed_reading))
-
-
-def reading_rows(flat: Column) -> Column:
-    """Typed readings ``array<struct<tag_name, position, q, v, ts>>`` of a valid body's flat readings."""
-    return F.transform(flat, lambda r: F.struct(
-        r["tag_name"].alias("tag_name"), r["position"].alias("position"),
-        r["q_number"].try_cast("int").alias("q"), r["v_number"].alias("v"), r["ts"].alias("ts")))

@@ -13,19 +13,38 @@ from tagtide.functions import envelope as env
 from tagtide.sources.messages import spread, with_body_text
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Rows with the body parsed once (``_parsed``) and its readings flattened (``_flat``).
+def judge(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Message rows with the body parsed once (``_parsed``) and judged (``_valid``).
 
-    Each is referenced more than once downstream, so the optimizer keeps
-    them in projections of their own instead of inlining them per use.
+    Keeps ``message_id``, the ``carry`` columns and ``payload``.  The parse
+    is referenced by the check and by later steps, so the optimizer keeps it
+    in a projection of its own instead of inlining it per use.
     """
     rows = with_body_text(spread(messages))
-    parsed = rows.withColumn("_parsed", env.parse_body(F.col("payload")))
-    return parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
+    parsed = rows.select("message_id", *carry, "payload", "body_ok",
+                         env.parse_body(F.col("payload")).alias("_parsed"))
+    return parsed.select("message_id", *carry, "payload", "_parsed",
+                         (F.col("body_ok") & env.body_is_valid(F.col("_parsed"))).alias("_valid"))
 
 
-def _is_valid() -> F.Column:
-    return F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))
+def unnest(judged: DataFrame, carry: tuple[str, ...] = (), dead_letters: bool = False) -> DataFrame:
+    """One row per reading of valid bodies, with Spark's own generators.
+
+    ``explode`` over the envelope map gives one row per tag, ``posexplode``
+    over its array one row per reading with its position.  Readings keep
+    their raw text fields (``_raw``).  With ``dead_letters`` every invalid
+    body yields one row with a null reading and its body text in ``payload``;
+    otherwise it yields nothing.
+    """
+    envelope = env.raw_envelope(F.col("_parsed"))
+    chosen = F.when(F.col("_valid"), envelope)
+    if dead_letters:
+        chosen = chosen.otherwise(env.dead_letter_envelope())
+    keep_payload = F.when(~F.col("_valid"), F.col("payload")).alias("payload")
+    per_tag = judged.select("message_id", *carry, "_valid", keep_payload,
+                            F.explode(chosen).alias("tag_name", "_readings"))
+    return per_tag.select("message_id", *carry, "_valid", "payload", "tag_name",
+                          F.posexplode("_readings").alias("position", "_raw"))
 
 
 def validate_payloads(messages: DataFrame) -> DataFrame:
@@ -34,21 +53,23 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
     A row is valid when its body is present, valid UTF-8 and exactly one
     well-formed envelope (see ``functions.envelope.body_is_valid``).
     """
-    parsed = _parsed(messages)
-    return parsed.select("message_id", _is_valid().alias("is_valid"))
+    return judge(messages).select("message_id", F.col("_valid").alias("is_valid"))
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """``message_id, envelope`` for each valid row: tag -> typed readings."""
-    parsed = _parsed(messages)
     # A generator instead of a filter: a filter on the validity flag would be
     # pushed below the projection and parse the body a second time.
-    decoded = F.when(_is_valid(), F.array(F.struct(env.typed_envelope(F.col("_parsed")).alias("envelope"))))
-    return parsed.select("message_id", F.inline(decoded))
+    decoded = F.when(F.col("_valid"), F.array(F.struct(env.typed_envelope(F.col("_parsed")).alias("envelope"))))
+    return judge(messages).select("message_id", F.inline(decoded))
 
 
 def explode_readings(messages: DataFrame) -> DataFrame:
     """``message_id, tag_name, position, q, v, ts``: one row per reading of valid rows."""
-    parsed = _parsed(messages)
-    readings = F.when(_is_valid(), env.reading_rows(F.col("_flat")))
-    return parsed.select("message_id", F.inline(readings))
+    readings = unnest(judge(messages))
+    return readings.select(
+        "message_id", "tag_name", "position",
+        env.reading_quality(F.col("_raw.q")).alias("q"),
+        env.reading_value(F.col("_raw.v")).alias("v"),
+        F.col("_raw.ts").alias("ts"),
+    )

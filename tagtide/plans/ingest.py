@@ -34,8 +34,8 @@ from tagtide.functions import envelope as env
 from tagtide.functions.timestamps import parse_reading_time
 from tagtide.operators.dimension import DEFAULT_ALARM_KEY, TagDimension, load_tag_dimension
 from tagtide.operators.enrich import REASON_NOT_FOUND
+from tagtide.operators.envelope import judge, unnest
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
-from tagtide.sources.messages import spread, with_body_text
 from tagtide.sources.tables import prepare_tables, read_table, write_commit
 
 FACT_TABLE = "fact_main"
@@ -72,23 +72,15 @@ def message_records(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     Valid rows yield one record per reading (``is_reading`` true), invalid
     rows one record holding the body text.  The body is parsed exactly once.
     """
-    bodies = with_body_text(spread(messages))
-    parsed = bodies.select("message_id", *carry, "payload", "body_ok",
-                           env.parse_body(F.col("payload")).alias("_parsed"))
-    # kept in its own projection: used by the validity check and the generator
-    flat = parsed.withColumn("_flat", env.flat_readings(F.col("_parsed")))
-    judged = flat.select("message_id", *carry, "payload", "_flat",
-                         (F.col("body_ok") & env.body_is_valid(F.col("_parsed"), F.col("_flat"))).alias("_valid"))
-    # A valid body yields its readings (all present); an invalid one a single
-    # absent element that stands for the dead letter.  Only dead letters keep
-    # the body text, so a long body is not copied onto each of its readings.
-    generated = judged.select(
-        "message_id", *carry, F.when(~F.col("_valid"), F.col("payload")).alias("payload"),
-        F.inline(F.when(F.col("_valid"), F.col("_flat")).otherwise(F.array(env.absent_reading()))))
-    return generated.select(
+    readings = unnest(judge(messages, carry), carry, dead_letters=True)
+    return readings.select(
         "message_id", *carry,
-        F.col("present").alias("is_reading"), "tag_name", "position",
-        F.col("q_number").try_cast("int").alias("q"), F.col("v_number").alias("v"), "ts",
+        F.col("_valid").alias("is_reading"),
+        F.when(F.col("_valid"), F.col("tag_name")).alias("tag_name"),
+        F.when(F.col("_valid"), F.col("position")).alias("position"),
+        env.reading_quality(F.col("_raw.q")).alias("q"),
+        env.reading_value(F.col("_raw.v")).alias("v"),
+        F.col("_raw.ts").alias("ts"),
         "payload",
     )
 
