@@ -57,7 +57,8 @@ def format_wire_time(ts: Column, shift_minutes: int = 0) -> Column:
 
     The fraction is truncated to milliseconds.  ``shift_minutes`` moves the
     wall clock shown while keeping the ``Z`` label; 330 reproduces messages of
-    producers that printed +05:30 local time and labelled it UTC.
+    producers that printed +05:30 local time and labelled it UTC.  ``ts`` is
+    referred to several times, so pass a column, not a costly expression.
     """
     micros = F.unix_micros(ts) + F.lit(shift_minutes * 60_000_000)
     day = F.floor(micros / F.lit(_MICROS_PER_DAY))

@@ -62,9 +62,9 @@ def explode_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 def check_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct reading-time text found in valid messages, parsed to UTC."""
     texts = explode_readings(_messages(spark, folder)).select(F.col("ts").alias("ts_text"))
-    parsed = parse_reading_time(F.col("ts_text"))
-    return (texts.filter(F.col("ts_text").isNotNull()).distinct()
-            .select("ts_text", parsed.isNotNull().alias("is_valid"), parsed.alias("payload_timestamp")))
+    distinct = texts.filter(F.col("ts_text").isNotNull()).distinct()
+    parsed = distinct.withColumn("payload_timestamp", parse_reading_time(F.col("ts_text")))
+    return parsed.select("ts_text", F.col("payload_timestamp").isNotNull().alias("is_valid"), "payload_timestamp")
 
 
 # --- dimension and schema documents -----------------------------------------

@@ -36,19 +36,26 @@ def _whole_int(number: Column) -> Column:
                   number.cast("int"))
 
 
-def decode_entry(entry: Column, alarm_key: str = DEFAULT_ALARM_KEY) -> Column:
-    """``struct<tag_id int, asset_id int, alarm boolean>`` of one raw entry.
+def parse_entry(entry: Column, alarm_key: str = DEFAULT_ALARM_KEY) -> Column:
+    """The fields of one raw entry, ``struct<tid double, aid double, <alarm_key> boolean>``.
 
-    Ids are kept when they are whole numbers within signed 32 bits; the alarm
-    is true only for JSON ``true``.  A null or unreadable entry gives null ids
-    and a false alarm.
+    Null when the entry is null or unreadable.
     """
     fixed = F.regexp_replace(entry, r'"\s*=\s*', '":')
     # The one-element array wrapper makes any syntax error (truncation,
     # trailing text) null the whole entry instead of keeping a partial row.
     schema = f"array<struct<tid:double,aid:double,`{alarm_key}`:boolean>>"
     parsed = F.from_json(F.concat(F.lit("["), fixed, F.lit("]")), schema)
-    fields = F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
+def decode_entry(fields: Column, alarm_key: str = DEFAULT_ALARM_KEY) -> Column:
+    """``struct<tag_id int, asset_id int, alarm boolean>`` of parsed entry fields.
+
+    Ids are kept when they are whole numbers within signed 32 bits; the alarm
+    is true only for JSON ``true``.  A null or unreadable entry gives null ids
+    and a false alarm.
+    """
     return F.struct(
         _whole_int(fields["tid"]).alias("tag_id"),
         _whole_int(fields["aid"]).alias("asset_id"),
@@ -67,11 +74,11 @@ def decode_tag_dimension(tag_entries: DataFrame, alarm_key: str = DEFAULT_ALARM_
         ((F.max("entry") != F.min("entry"))
          | ((F.count("entry") > 0) & (F.count("entry") < F.count(F.lit(1))))).alias("conflict"),
     )
-    return per_tag.select(
-        "tag_name",
-        decode_entry(F.col("entry"), alarm_key).alias("d"),
-        F.coalesce("conflict", F.lit(False)).alias("conflict"),
-    ).select("tag_name", "d.tag_id", "d.asset_id", "d.alarm", "conflict")
+    # parsed in a projection of its own: each field reads the parse
+    parsed = per_tag.select("tag_name", parse_entry(F.col("entry"), alarm_key).alias("_fields"),
+                            F.coalesce("conflict", F.lit(False)).alias("conflict"))
+    decoded = parsed.select("tag_name", decode_entry(F.col("_fields"), alarm_key).alias("d"), "conflict")
+    return decoded.select("tag_name", "d.tag_id", "d.asset_id", "d.alarm", "conflict")
 
 
 @dataclass
