@@ -130,6 +130,11 @@ def ingest_health_by_gateway_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_health(_messages(spark, folder), dimension)
 
 
+def reading_lateness_by_gateway_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and day: how far reading times trail message publication."""
+    return ingest.reading_lateness(_messages(spark, folder))
+
+
 # --- timestamps ----------------------------------------------------------------
 
 def format_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,3 +316,36 @@ def ingest_health(messages: DataFrame, dimension: TagDimension) -> DataFrame:
     counts = ["invalid_messages", "readings", "to_fact", "not_found", "invalid_timestamp", "value_out_of_range"]
     return joined.select("gateway", "day", "messages",
                          *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
+
+
+# Readings older than this when their message was published count as late.
+LATE_AFTER_SECONDS = 3600
+
+
+def reading_lateness(messages: DataFrame) -> DataFrame:
+    """Per publishing gateway and UTC day: how far reading times trail publication.
+
+    Over readings of valid messages whose time parses: ``readings``, ``late``
+    (older than ``LATE_AFTER_SECONDS`` at publication), ``ahead`` (stamped
+    after publication), and the lag in seconds at the median, the 99th
+    percentile (approximate, mergeable sketches) and the maximum.  Late data
+    is ingested like any other; this report shows where it comes from.
+    """
+    carry = ("ordering_key", "publish_time")
+    readings = unnest(judge(messages, carry), carry)
+    timed = readings.select(
+        F.col("ordering_key").alias("gateway"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("publish_time") / 86400).cast("int")).alias("day"),
+        "publish_time",
+        parse_reading_time(F.col("_raw.ts")).alias("_ts"),
+    ).filter(F.col("_ts").isNotNull())
+    lagged = timed.select("gateway", "day",
+                          ((F.unix_micros("publish_time") - F.unix_micros("_ts")) / 1e6).alias("lag"))
+    return lagged.groupBy("gateway", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("lag") > LATE_AFTER_SECONDS, 1)).alias("late"),
+        F.count(F.when(F.col("lag") < 0, 1)).alias("ahead"),
+        F.percentile_approx("lag", 0.5).alias("lag_p50_seconds"),
+        F.percentile_approx("lag", 0.99).alias("lag_p99_seconds"),
+        F.max("lag").alias("lag_max_seconds"),
+    )
