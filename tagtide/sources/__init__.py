@@ -1 +1,2 @@
-"""sources"""
+"""Where messages come from and where rows go: stored messages, Kafka records,
+output tables."""
