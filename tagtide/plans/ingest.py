@@ -3,8 +3,10 @@
 Plan, per batch of messages (a backfill or one streaming micro-batch):
 
 1. decode each body as UTF-8 text and parse it once (``from_json``);
-2. expand every message into output records with one generator: one record
-   per reading of a valid message, one dead-letter record per invalid one;
+2. expand every message into output records with Spark's generators
+   (``explode`` over the envelope, ``posexplode`` over each tag's readings):
+   one record per reading of a valid message, one dead-letter record per
+   invalid one;
 3. left-join the records to the tag dimension on the exact tag name, as a
    broadcast hash join when the checked dimension size allows it (no shuffle
    at all), otherwise a shuffle join whose hot keys AQE splits;
@@ -51,7 +53,6 @@ REASON_INVALID_PAYLOAD = "error"
 VALUE_TYPE = T.DecimalType(38, 9)
 
 
-
 def processing_instant(now: dt.datetime | None = None) -> dt.datetime:
     """The run's processing instant in UTC, truncated to milliseconds."""
     now = now or dt.datetime.now(dt.timezone.utc)
