@@ -37,8 +37,6 @@ ENVELOPE_TYPE = f"map<string,array<{READING_TYPE}>>"
 _END_KEY = "~end-of-body~"
 _WRAPPED_TYPE = f"array<{RAW_ENVELOPE_TYPE}>"
 
-_INT_MIN = -2_147_483_648
-_INT_MAX = 2_147_483_647
 
 
 def parse_body(payload: Column) -> Column:
@@ -53,13 +51,19 @@ def raw_envelope(parsed: Column) -> Column:
 
 
 def _whole_int(text: Column) -> Column:
+    """Numeric text of a whole number within 32 bits; never null.
+
+    The checked cast to int keeps the range and drops any fraction, so a
+    number equal to its int cast is whole and fits (``192.0`` does, ``1.5``,
+    ``3000000000`` and NaN do not).
+    """
     number = text.try_cast("double")
-    return number.isNotNull() & (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
+    return F.coalesce(number.try_cast("int") == number, F.lit(False))
 
 
 def _finite(text: Column) -> Column:
-    number = text.try_cast("double")
-    return number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    """Numeric text of a finite number; never null (NaN is above infinity in Spark's order)."""
+    return F.coalesce(F.abs(text.try_cast("double")) < F.lit(float("inf")), F.lit(False))
 
 
 def reading_is_valid(raw: Column) -> Column:
