@@ -38,7 +38,6 @@ _END_KEY = "~end-of-body~"
 _WRAPPED_TYPE = f"array<{RAW_ENVELOPE_TYPE}>"
 
 
-
 def parse_body(payload: Column) -> Column:
     """Parse body text into ``array<envelope>``: the body, then the end marker."""
     wrapped = F.concat(F.lit("["), payload, F.lit('\n,{"' + _END_KEY + '":[]}]'))
