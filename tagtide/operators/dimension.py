@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.session import shared_root
+
 DEFAULT_ALARM_KEY = "is_alarm"
 # Field name the legacy job read the alarm flag from; no entry carries it, so
 # every alarm comes out false.  Kept to reproduce old fact tables.
@@ -112,6 +114,7 @@ def load_tag_dimension(tag_entries: DataFrame, alarm_key: str = DEFAULT_ALARM_KE
     """
     decoded = decode_tag_dimension(tag_entries, alarm_key)
     if reliable:
+        shared_root(tag_entries.sparkSession)  # makes sure the checkpoint folder is known
         decoded = decoded.checkpoint(eager=True)
     else:
         decoded = decoded.persist()
