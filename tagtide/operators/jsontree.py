@@ -64,13 +64,15 @@ WHERE is_leaf
 def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, body_col: str) -> DataFrame:
     """``<id_col>, path, type, value``: one row per leaf of each JSON document.
 
-    The recursion is bounded by document depth only: the session's row limit
-    on recursive queries is lifted, since the node count grows with the data.
+    The recursion is bounded by document depth only: the session's row and
+    level limits on recursive queries are lifted, since the node count grows
+    with the data and documents may nest deeper than a hundred levels.
     Repeated keys need ``spark.sql.variant.allowDuplicateKeys`` (last wins);
     it is switched on here.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     sql = (_FLATTEN_SQL.replace("{id_col}", f"`{id_col}`").replace("{body_col}", f"`{body_col}`"))
     flat = spark.sql(sql, args={"end_marker": _END}, docs=docs.select(id_col, body_col))
     return flat.withColumnRenamed("id", id_col)

@@ -74,3 +74,10 @@ def test_event_props(spark, dirty_dir):
     events = spark.read.parquet(table_path(dirty_dir, "events")).select("event_id", "props")
     got = _got(flatten_json(spark, events, "event_id", "props"), "event_id")
     assert got == _expected([tuple(r) for r in events.collect()])
+
+
+def test_deep_documents(spark):
+    # made-up documents nested deeper than the default recursion limit
+    docs = [(1, "[" * 150 + "1" + "]" * 150), (2, '{"a":' * 120 + "true" + "}" * 120)]
+    frame = spark.createDataFrame(docs, "doc_id long, body string")
+    assert _got(flatten_json(spark, frame, "doc_id", "body"), "doc_id") == _expected(docs)
