@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     p.add_argument("--trigger", default="30 seconds", help="processing-time trigger, or 'available-now'")
     p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--refresh-dimension-every", type=int, help="re-read the tag dimension every N micro-batches")
     tables(p)
 
     p = sub.add_parser("publish", help="pack readings into messages")
@@ -67,10 +68,11 @@ def main(argv: list[str] | None = None) -> int:
         from tagtide.streaming.ingest import start_ingest_stream
         now = args.trigger == "available-now"
         query, _ = start_ingest_stream(
-            spark, args.messages, spark.read.parquet(args.tag_entries), spark.read.parquet(args.schema_docs),
+            spark, args.messages, lambda: spark.read.parquet(args.tag_entries), spark.read.parquet(args.schema_docs),
             args.tables, args.checkpoint, available_now=now, processing_time=None if now else args.trigger,
             max_files_per_trigger=args.max_files_per_trigger,
-            alarm_key=LEGACY_ALARM_KEY if args.legacy_alarm else DEFAULT_ALARM_KEY)
+            alarm_key=LEGACY_ALARM_KEY if args.legacy_alarm else DEFAULT_ALARM_KEY,
+            refresh_dimension_every=args.refresh_dimension_every)
         query.awaitTermination()
     elif args.command == "publish":
         publish.publish_readings(spark.read.parquet(args.readings), args.out)
