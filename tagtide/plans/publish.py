@@ -44,6 +44,22 @@ def copy_messages(spark: SparkSession, source: str, path: str) -> None:
     publish_messages(raw.select("message_id", body_text(F.col("data")).alias("payload"), "attributes"), path)
 
 
+def copy_messages_stream(spark: SparkSession, source: str, path: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Copy stored messages as a stream into ``path``; returns the started query.
+
+    Rows keep their message id, body bytes and attributes.  Spark's file sink
+    records every committed micro-batch in ``path/_spark_metadata``, so a
+    replayed batch is not written twice and readers see committed files only.
+    """
+    rows = read_message_table(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
+    writer = (rows.writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def published_messages(spark: SparkSession, path: str) -> DataFrame:
     """``message_id, payload, attributes`` as the ingest reader sees them."""
     return read_message_table(spark, path).select(

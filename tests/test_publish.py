@@ -117,3 +117,20 @@ def test_quiet_sealing_holds_back_late_readings(spark, sf001):
         want = expected[int(r.message_id)]
         for tag, items in got.items():
             assert all(item in want[tag] for item in items)
+
+
+def test_stream_forms_of_reading_and_copying(spark, sf001):
+    from tagtide.plans.publish import copy_messages_stream
+    source = table_path(sf001, "telemetry_messages")
+    work = new_work_dir(spark, "test-stream-copy")
+    query = copy_messages_stream(spark, source, f"{work}/copy", f"{work}/checkpoint")
+    query.awaitTermination()
+    batch = Counter((r.message_id, r.payload) for r in read_messages(spark, source).collect())
+    copied = Counter((r.message_id, r.payload) for r in read_messages(spark, f"{work}/copy").collect())
+    assert copied == batch
+    stream = read_messages(spark, source, stream=True)
+    q = (stream.writeStream.format("memory").queryName("read_messages_stream_check")
+         .option("checkpointLocation", f"{work}/read-checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = Counter((r.message_id, r.payload) for r in spark.table("read_messages_stream_check").collect())
+    assert streamed == batch
