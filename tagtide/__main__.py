@@ -30,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("ingest", help="batch ingest")
     p.add_argument("--messages", required=True, help="message folder or parquet file")
     p.add_argument("--run-id", help="name of the run's commit; repeat it to redo a failed run")
+    p.add_argument("--reliable", action="store_true",
+                   help="checkpoint the routed records to shared storage (very large backfills)")
     tables(p)
 
     p = sub.add_parser("ingest-stream", help="streaming ingest")
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         run = ingest.run_ingest(
             spark, read_message_table(spark, args.messages), spark.read.parquet(args.tag_entries),
-            spark.read.parquet(args.schema_docs), args.tables, run_id=args.run_id,
+            spark.read.parquet(args.schema_docs), args.tables, run_id=args.run_id, reliable=args.reliable,
             alarm_key=LEGACY_ALARM_KEY if args.legacy_alarm else DEFAULT_ALARM_KEY)
         print(f"committed {run.commit}")
     elif args.command == "ingest-stream":

@@ -38,6 +38,7 @@ from tagtide.operators.dimension import DEFAULT_ALARM_KEY, TagDimension, load_ta
 from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.envelope import judge, unnest
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
+from tagtide.session import shared_root
 from tagtide.sources.tables import prepare_tables, read_table, write_commit
 
 FACT_TABLE = "fact_main"
@@ -188,8 +189,19 @@ class IngestTargets:
 
 
 def write_routed(routed: DataFrame, targets: IngestTargets, instant: dt.datetime,
-                 commit: str, replace: bool = False) -> None:
-    """Persist the routed records and write all three tables from them."""
+                 commit: str, replace: bool = False, reliable: bool = False) -> None:
+    """Materialise the routed records once and write all three tables from them.
+
+    By default the records are persisted on the executors (memory, spilling
+    to disk); a lost block is recomputed from its input split.  With
+    ``reliable`` they are checkpointed to the shared checkpoint folder
+    instead, which suits very large backfills: nothing has to be recomputed
+    after an executor loss, at the cost of one extra write and read.
+    """
+    if reliable:
+        shared_root(routed.sparkSession)
+        targets.write(routed.checkpoint(eager=True), instant, commit, replace)
+        return
     cached = routed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         targets.write(cached, instant, commit, replace)
@@ -207,7 +219,8 @@ class IngestRun:
 
 def run_ingest(spark: SparkSession, messages: DataFrame, tag_entries: DataFrame,
                schema_docs: DataFrame, tables_root: str, now: dt.datetime | None = None,
-               alarm_key: str = DEFAULT_ALARM_KEY, run_id: str | None = None) -> IngestRun:
+               alarm_key: str = DEFAULT_ALARM_KEY, run_id: str | None = None,
+               reliable: bool = False) -> IngestRun:
     """Batch ingest: append the routed messages to the three tables.
 
     Schema documents and the dimension are checked, and existing tables are
@@ -218,7 +231,8 @@ def run_ingest(spark: SparkSession, messages: DataFrame, tag_entries: DataFrame,
     ``run_id`` names the run's commit in every table.  A run repeated with the
     same id (after a failure part-way through its three writes) replaces that
     commit instead of adding rows a second time; without it each run gets a
-    fresh id.
+    fresh id.  ``reliable`` checkpoints the routed records to shared storage
+    instead of persisting them on the executors (see ``write_routed``).
     """
     instant = processing_instant(now)
     targets = IngestTargets.under(tables_root, resolve_output_schemas(schema_docs))
@@ -229,7 +243,7 @@ def run_ingest(spark: SparkSession, messages: DataFrame, tag_entries: DataFrame,
             commit, replace = f"run-{instant.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}", False
         else:
             commit, replace = f"run-{run_id}", True
-        write_routed(route_messages(messages, dimension), targets, instant, commit, replace)
+        write_routed(route_messages(messages, dimension), targets, instant, commit, replace, reliable)
     finally:
         dimension.release()
     return IngestRun(targets, commit, instant, created)
