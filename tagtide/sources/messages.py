@@ -29,26 +29,31 @@ def stream_path(path: str) -> str:
     """A path the file stream source accepts.
 
     The streaming file source lists a folder or a glob; a path naming one
-    parquet file is turned into a glob that matches exactly that file.
+    parquet, ORC or Avro file is turned into a glob that matches exactly that
+    file.
     """
-    if path.endswith(".parquet") and not re.search(r"[*?\[{]", path):
+    if re.search(r"\.(parquet|orc|avro)$", path) and not re.search(r"[*?\[{]", path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
 def read_message_table(spark: SparkSession, path: str, stream: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, format: str = "parquet",
+                       options: dict[str, str] | None = None) -> DataFrame:
     """Raw message rows with the declared schema, as a batch or a stream.
 
-    Batch reads include files in sub-folders, where publishers place each
-    commit of messages.
+    ``format`` and ``options`` select another file format holding the same
+    columns (``orc``, or ``avro`` where its package is installed).  Batch
+    reads include files in sub-folders, where publishers place each commit of
+    messages.
     """
     if not stream:
-        return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = spark.read.format(format).schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.options(**(options or {})).load(path)
+    reader = spark.readStream.format(format).schema(MESSAGE_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.load(stream_path(path))
 
 
 def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:

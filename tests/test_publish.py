@@ -134,3 +134,15 @@ def test_stream_forms_of_reading_and_copying(spark, sf001):
     q.awaitTermination()
     streamed = Counter((r.message_id, r.payload) for r in spark.table("read_messages_stream_check").collect())
     assert streamed == batch
+
+
+def test_messages_in_another_file_format(spark, sf0001):
+    from tagtide.sources.messages import read_message_table
+    source = table_path(sf0001, "telemetry_messages")
+    out = new_work_dir(spark, "test-orc")
+    read_message_table(spark, source).write.orc(out)
+    as_orc = Counter((r.message_id, bytes(r.data) if r.data is not None else None)
+                     for r in read_message_table(spark, out, format="orc").collect())
+    original = Counter((r.message_id, bytes(r.data) if r.data is not None else None)
+                       for r in read_message_table(spark, source).collect())
+    assert as_orc == original
