@@ -1,15 +1,15 @@
-"""Spark session settings the jobs rely on, and the shared work folder.
-
-Every job here pins the session to UTC so that parsed and rendered reading
-times never depend on the machine's zone, keeps adaptive query execution on
-(partition coalescing and skew-join splitting matter for the hot tags and
-gateways of real telemetry), and lets the variant JSON parser keep the last
-of repeated keys, which the JSON flattening job requires.
+"""Spark session settings for the jobs, and the shared work folder.
+
+The jobs compute reading times without depending on the session zone; the
+session is still pinned to UTC so that timestamps display as stored.
+Adaptive query execution stays on (partition coalescing, and skew-join
+splitting for the hot tags and gateways of real telemetry), and the variant
+JSON parser keeps the last of repeated keys, as JSON flattening requires
+(the functions that need it switch it on themselves as well).
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,5 +79,5 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of a table stored as ``<folder>/<name>.parquet``."""
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+    """Path of a table stored as ``<folder>/<name>.parquet`` (local or URI folders)."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
