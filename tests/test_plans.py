@@ -64,3 +64,23 @@ def test_packing_is_one_aggregation_with_partial_combine(spark, sf001):
     assert plan.count("Exchange hashpartitioning(envelope_id") == 1
     assert "ObjectHashAggregate" in plan or "SortAggregate" in plan
     assert "partial_collect_list" in plan
+
+
+def test_large_dimension_falls_back_to_a_shuffle_join_with_equal_results(spark, sf001, monkeypatch):
+    from collections import Counter
+
+    from tagtide.operators import dimension as dim_module
+    messages = read_message_table(spark, table_path(sf001, "telemetry_messages"))
+    entries = spark.read.parquet(table_path(sf001, "tag_entries"))
+    broadcast_rows = Counter(map(repr, ingest.route_messages(messages, load_tag_dimension(entries))
+                                 .drop("payload").collect()))
+    monkeypatch.setattr(dim_module, "BROADCAST_MAX_TAGS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dimension = load_tag_dimension(entries)
+        assert not dimension.broadcastable
+        routed = ingest.route_messages(messages, dimension)
+        assert "SortMergeJoin" in _plan(routed) or "ShuffledHashJoin" in _plan(routed)
+        assert Counter(map(repr, routed.drop("payload").collect())) == broadcast_rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
