@@ -23,7 +23,7 @@ from tagtide.operators.jsontree import flatten_json
 from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
 from tagtide.plans import ingest, publish
 from tagtide.session import new_work_dir, table_path
-from tagtide.sources.messages import read_message_table, read_messages
+from tagtide.sources.messages import read_message_table, read_messages, spread
 from tagtide.sources.tables import existing_schema
 from tagtide.streaming.ingest import run_ingest_stream
 from tagtide.streaming.publish import run_publish_stream
@@ -33,6 +33,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows each carry real work, spread over the cores when it
+    arrives in fewer partitions than that (a single small file)."""
+    return spread(_table(spark, folder, name))
+
+
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_table(spark, table_path(folder, "telemetry_messages"))
 
@@ -139,13 +145,13 @@ def reading_lateness_by_gateway_job(spark: SparkSession, folder: str) -> DataFra
 
 def format_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reading times of device_readings in the wire format."""
-    readings = _table(spark, folder, "device_readings")
+    readings = _rows(spark, folder, "device_readings")
     return readings.select("reading_id", format_wire_time(F.col("ts")).alias("ts_text"))
 
 
 def format_timestamps_relabelled_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reading times as +05:30 wall clock labelled UTC, as legacy producers sent them."""
-    readings = _table(spark, folder, "device_readings")
+    readings = _rows(spark, folder, "device_readings")
     return readings.select("reading_id", format_wire_time(F.col("ts"), shift_minutes=330).alias("ts_text"))
 
 
@@ -193,7 +199,7 @@ def ingest_messages_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every device reading looked up in the tag dimension."""
     dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
-    return enrich_readings(_table(spark, folder, "device_readings"), dimension)
+    return enrich_readings(_rows(spark, folder, "device_readings"), dimension)
 
 
 # --- publishing -----------------------------------------------------------------
@@ -201,7 +207,7 @@ def enrich_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 def publish_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """device_readings packed into envelopes, published, and read back."""
     out = new_work_dir(spark, "published-readings")
-    publish.publish_readings(_table(spark, folder, "device_readings"), out)
+    publish.publish_readings(_rows(spark, folder, "device_readings"), out)
     return read_messages(spark, out).select(F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
 
 
@@ -223,19 +229,19 @@ def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def roundtrip_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """device_readings packed into envelopes and decoded again."""
-    return publish.roundtrip_readings(_table(spark, folder, "device_readings"))
+    return publish.roundtrip_readings(_rows(spark, folder, "device_readings"))
 
 
 # --- JSON flattening ------------------------------------------------------------
 
 def flatten_json_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every gateway status document."""
-    return flatten_json(spark, _table(spark, folder, "status_docs"), "doc_id", "body")
+    return flatten_json(spark, _rows(spark, folder, "status_docs"), "doc_id", "body")
 
 
 def flatten_event_props_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of the events' JSON property column."""
-    return flatten_json(spark, _table(spark, folder, "events"), "event_id", "props")
+    return flatten_json(spark, _rows(spark, folder, "events"), "event_id", "props")
 
 
 
