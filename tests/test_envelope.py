@@ -10,7 +10,7 @@ from tagtide.operators.envelope import decode_envelopes, explode_readings, valid
 from tagtide.sources.messages import read_message_table
 from tagtide.session import table_path
 
-# (body, valid) pairs covering each rule of the body check.
+# Made-up (body, valid) pairs for the test, covering each rule of the body check.
 BODY_CASES = [
     ('{"ABC":[{"q":192,"v":542,"ts":"2021-02-20T02:09:23.263Z"}]}', True),
     ("{}", True), ('{"ABC":[]}', True), ('{"ABC":[{}]}', True), ('{"ABC":[{"q":1,"x":9}]}', True),

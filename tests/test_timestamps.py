@@ -11,6 +11,7 @@ from tagtide.session import table_path
 
 UTC = dt.timezone.utc
 
+# Made-up reading-time texts for the test, with the instant each denotes (None: invalid).
 TIME_CASES = [
     ("2022-02-10T00:31:13.123Z", dt.datetime(2022, 2, 10, 0, 31, 13, 123000)),
     ("2022-02-10T00:31:13.123+05:30", dt.datetime(2022, 2, 9, 19, 1, 13, 123000)),
