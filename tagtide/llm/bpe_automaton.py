@@ -9,10 +9,10 @@ so whether an arc stands between two tokens follows from their parts and from
 the merges made earlier; an arc is traced through the gadgets once, and
 then it stays in a table.
 
-Read by letters, the automaton is deterministic too: each beginning of a word
-has one last token.  States for beginnings are added as words need them; a known
-beginning costs one table look-up a letter.  To encode a word, walk to its end
-and go back along the tokens; to decode, emit the labels of the arcs.
+To encode a word, walk it letter by letter.  The automaton is deterministic:
+exactly one token can end at each letter, the one with an open arc from the token
+that ends where it starts.  The tokens on the way back from the word's end are its
+code.  To decode, emit the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.tokens import TextEncoder, tokenizer_path
+from tagtide.llm.tokens import Remembered, TextEncoder, tokenizer_path
 
-#: States and arcs that one Python worker keeps at most before it starts afresh.
-KEPT = 400_000
+#: Arcs that one Python worker keeps at most before it starts afresh.
+KEPT = 1_000_000
 
 
 class Automaton:
@@ -44,7 +44,7 @@ class Automaton:
         self.made = {vocabulary[a + b]: (n, vocabulary[a], vocabulary[b]) for n, (a, b) in enumerate(merges)}
         self.inner = self._tails(t for t in vocabulary if not word_end or not t.endswith(word_end))
         self.final = self._tails(t for t in vocabulary if t.endswith(word_end)) if word_end else self.inner
-        self._forget()
+        self.arcs = Remembered(lambda arc: self._trace(arc >> 32, arc & 0xFFFFFFFF))
 
     def _tails(self, tokens: Iterable[str]) -> dict[str, int]:
         """The ends of tokens, without the mark of a word's end: the id where it is a whole token, else -1."""
@@ -56,12 +56,6 @@ class Automaton:
             tails[letters] = self.ids[token]
         return tails
 
-    def _forget(self) -> None:
-        self.arcs: dict[int, bool] = {}
-        self.step: dict[tuple[int, str], int] = {}
-        # For each state: its last token, and the state before that token.  State 0 is the start of a word.
-        self.last, self.before = array("q", [-1]), array("q", [0])
-
     def _trace(self, a: int, b: int) -> bool:
         """Undo the merges of both tokens, the latest first; no earlier merge may have joined their edges.
 
@@ -79,46 +73,26 @@ class Automaton:
             else:
                 return True
 
-    def _arrive(self, path: list[int], word: str, tails: dict[str, int]) -> tuple[int, int]:
-        """The last token of ``word``, and the state it starts from."""
-        last, arcs = self.last, self.arcs
-        for start in range(len(word) - 1, -1, -1):
-            token = tails.get(word[start:])
-            if token is None:
-                break
-            if token < 0:
-                continue
-            if not start:
-                return token, 0
-            arc = last[path[start]] << 32 | token
-            open_ = arcs.get(arc)
-            if open_ is None:
-                open_ = arcs[arc] = self._trace(last[path[start]], token)
-            if open_:
-                return token, path[start]
-        raise ValueError(f"the vocabulary has no symbol for {word[-1]!r}")
-
     def encode(self, word: str) -> list[int]:
         """The token ids of one pre-split word."""
-        if not word:
-            return []
-        if len(self.last) > KEPT or len(self.arcs) > KEPT:
-            self._forget()
-        state, path, step = 0, [0], self.step
-        for i, letter in enumerate(word[:-1]):
-            after = step.get((state, letter))
-            if after is None:
-                token, start = self._arrive(path, word[:i + 1], self.inner)
-                after = step[state, letter] = len(self.last)
-                self.last.append(token)
-                self.before.append(start)
-            state = after
-            path.append(state)
-        token, state = self._arrive(path, word, self.final)
-        out = [token]
-        while state:
-            out.append(self.last[state])
-            state = self.before[state]
+        if len(self.arcs) > KEPT:
+            self.arcs.clear()
+        arcs, token_of, n = self.arcs, self.inner.get, len(word)
+        last, begin = [0] * (n + 1), [0] * (n + 1)
+        for end in range(1, n + 1):
+            if end == n:
+                token_of = self.final.get
+            for start in range(end - 1, -1, -1):
+                token = token_of(word[start:end])
+                if token is None:
+                    raise ValueError(f"the vocabulary has no symbol for {word[end - 1]!r}")
+                if token >= 0 and (not start or arcs[last[start] << 32 | token]):
+                    last[end], begin[end] = token, start
+                    break
+        out = []
+        while n:
+            out.append(last[n])
+            n = begin[n]
         return out[::-1]
 
 

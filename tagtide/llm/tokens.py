@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Chunks, and as many pieces, remembered by one Python worker; beyond it, it starts afresh.
-CACHED = 400_000
+CACHED = 600_000
 
 #: Latin letters and signs up to here have no combining marks, so their normal form is themselves.
 _PLAIN = "ɏ"
@@ -47,7 +47,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """A dictionary that works out missing values."""
 
     def __init__(self, find: Callable):
@@ -83,8 +83,8 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces = _Remembered(lambda piece: self.encode_piece(as_letters(piece)))
-        self.chunks = _Remembered(self._encode_chunk)
+        self.pieces = Remembered(lambda piece: self.encode_piece(as_letters(piece)))
+        self.chunks = Remembered(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str | tuple[str]) -> bytes:
         """A chunk has a blank before it, but for the first of a text, which comes in a tuple."""
@@ -100,6 +100,11 @@ class TextEncoder:
     def _encode_run(self, text: str) -> bytes:
         if self.tokenizer.normalizer:
             text = text.lower() if text.isascii() or max(text) <= _PLAIN else self.tokenizer.normalizer.normalize_str(text)
+        word = text[1:] if text[:1] == " " and self.keeps_blanks else text
+        if word.isalpha():
+            return self.pieces[text]
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return self.pieces[text[:-1]] + self.pieces[word[-1]]
         return b"".join([self.pieces[p] for p in self.pattern.findall(text)])
 
     def encode(self, text: str | None) -> bytes:
