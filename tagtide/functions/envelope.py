@@ -10,13 +10,16 @@ Two properties of Spark's JSON reader shape the parse:
 
 * text after the first complete value is ignored, so the body is wrapped as
   ``[<body>\\n,<end marker>]`` and must come back as exactly two elements with
-  the marker last (the newline closes a trailing ``//`` comment);
+  the marker last (the newline closes a trailing ``//`` comment).  The marker is
+  drawn anew by every process, so no body can hold it;
 * a map keeps every occurrence of a repeated key, so a repeated tag is found
   by comparing the key count with the distinct key count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,13 +37,13 @@ RAW_ENVELOPE_TYPE = f"map<string,array<{RAW_READING_TYPE}>>"
 READING_TYPE = "struct<q:int,v:double,ts:string>"
 ENVELOPE_TYPE = f"map<string,array<{READING_TYPE}>>"
 
-_END_KEY = "~end-of-body~"
+END_MARKER = f"~end-{uuid.uuid4().hex}~"
 _WRAPPED_TYPE = f"array<{RAW_ENVELOPE_TYPE}>"
 
 
 def parse_body(payload: Column) -> Column:
     """Parse body text into ``array<envelope>``: the body, then the end marker."""
-    wrapped = F.concat(F.lit("["), payload, F.lit('\n,{"' + _END_KEY + '":[]}]'))
+    wrapped = F.concat(F.lit("["), payload, F.lit('\n,{"' + END_MARKER + '":[]}]'))
     return F.from_json(wrapped, _WRAPPED_TYPE, BODY_JSON_OPTIONS)
 
 
@@ -49,6 +52,11 @@ def raw_envelope(parsed: Column) -> Column:
     return F.get(parsed, 0)
 
 
+def _number(text: Column) -> Column:
+    """Numeric text as a double; a cast alone would take Java forms such as ``192d`` and ``0x1p3``."""
+    return F.when(F.translate(text, "dDfFxX", "") == text, text.try_cast("double"))
+
+
 def _whole_int(text: Column) -> Column:
     """Numeric text of a whole number within 32 bits; never null.
 
@@ -56,13 +64,13 @@ def _whole_int(text: Column) -> Column:
     number equal to its int cast is whole and fits (``192.0`` does, ``1.5``,
     ``3000000000`` and NaN do not).
     """
-    number = text.try_cast("double")
+    number = _number(text)
     return F.coalesce(number.try_cast("int") == number, F.lit(False))
 
 
 def _finite(text: Column) -> Column:
     """Numeric text of a finite number; never null (NaN is above infinity in Spark's order)."""
-    return F.coalesce(F.abs(text.try_cast("double")) < F.lit(float("inf")), F.lit(False))
+    return F.coalesce(F.abs(_number(text)) < F.lit(float("inf")), F.lit(False))
 
 
 def reading_is_valid(raw: Column) -> Column:
@@ -77,7 +85,7 @@ def body_is_valid(parsed: Column) -> Column:
     envelope = raw_envelope(parsed)
     checks = (
         (F.size(parsed) == 2)
-        & (F.map_keys(F.get(parsed, 1)) == F.array(F.lit(_END_KEY)))
+        & (F.map_keys(F.get(parsed, 1)) == F.array(F.lit(END_MARKER)))
         & envelope.isNotNull()
         & (F.size(F.array_distinct(F.map_keys(envelope))) == F.size(envelope))
         & F.forall(F.map_values(envelope),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # years, bare times, epoch numbers, surrounding blanks) is rejected.
 READING_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z| UTC|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z| UTC|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # The message wire format: UTC with milliseconds and a literal Z.
@@ -61,8 +61,8 @@ def format_wire_time(ts: Column, shift_minutes: int = 0) -> Column:
     referred to several times, so pass a column, not a costly expression.
     """
     micros = F.unix_micros(ts) + F.lit(shift_minutes * 60_000_000)
-    day = F.floor(micros / F.lit(_MICROS_PER_DAY))
-    of_day = micros - day * F.lit(_MICROS_PER_DAY)
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    day = (micros - of_day) / F.lit(_MICROS_PER_DAY)  # exact: a day's microseconds are a multiple of 8192
     text = F.format_string(
         "%sT%02d:%02d:%02d.%03dZ",
         F.date_from_unix_date(day.cast("int")).cast("string"),

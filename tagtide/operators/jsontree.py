@@ -10,16 +10,15 @@ Paths start at ``$`` and add ``['key']`` per object member (a quote or
 backslash in the key gets a backslash before it) and ``[i]`` per array
 element, from 0.  A key repeated within one object keeps its last value.
 A null, empty or malformed document (truncated, single quotes, bare keys,
-text after the value) yields no rows.
+text after the value) yields no rows: the document is parsed inside a JSON
+array that must end with a marker no document can hold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Marker appended after the document inside a JSON array: the parse must end
-# exactly at the marker, which rejects text trailing the document.
-_END = "~end-of-document~"
+from tagtide.functions.envelope import END_MARKER
 
 _FLATTEN_SQL = r"""
 WITH RECURSIVE nodes(id, path, node) AS (
@@ -74,5 +73,5 @@ def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, body_col: st
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     sql = (_FLATTEN_SQL.replace("{id_col}", f"`{id_col}`").replace("{body_col}", f"`{body_col}`"))
-    flat = spark.sql(sql, args={"end_marker": _END}, docs=docs.select(id_col, body_col))
+    flat = spark.sql(sql, args={"end_marker": END_MARKER}, docs=docs.select(id_col, body_col))
     return flat.withColumnRenamed("id", id_col)

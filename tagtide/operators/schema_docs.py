@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.functions.envelope import END_MARKER
+
 # Document type name -> Spark type.
 DOCUMENT_TYPES = {
     "NUMERIC": T.DecimalType(38, 9),
@@ -24,8 +26,6 @@ DOCUMENT_TYPES = {
 # The three output tables and the number of columns the ingest job fills.
 OUTPUT_TABLE_WIDTHS = {"fact_main": 8, "error_cache": 6, "invalid_schema": 3}
 
-_END = "~end-of-document~"
-
 
 class SchemaDocumentError(ValueError):
     """A schema document cannot describe its output table."""
@@ -45,11 +45,11 @@ def check_documents(docs: DataFrame) -> DataFrame:
     is switched to allow repeated keys for this).
     """
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f'\n,"{_END}"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f'\n,"{END_MARKER}"]')))
     root = F.try_variant_get(wrapped, "$[0]", "variant")
     fields = F.try_variant_get(root, "$.fields", "array<variant>")
     readable = F.coalesce(
-        (F.try_variant_get(wrapped, "$[1]", "string") == _END)
+        (F.try_variant_get(wrapped, "$[1]", "string") == END_MARKER)
         & (F.try_variant_get(wrapped, "$[2]", "variant").isNull())
         & F.schema_of_variant(root).startswith("OBJECT")
         & fields.isNotNull()

@@ -25,6 +25,16 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+#: Inputs up to this size are spread over the cores.
+SPREAD_BYTES = 1 << 30
+
+# The two to four bytes of a character in UTF-8, each byte as a Latin-1 letter.
+_CHARACTER = ("[\u00C2-\u00DF][\u0080-\u00BF]|\u00E0[\u00A0-\u00BF][\u0080-\u00BF]"
+              "|[\u00E1-\u00EC\u00EE\u00EF][\u0080-\u00BF]{2}|\u00ED[\u0080-\u009F][\u0080-\u00BF]"
+              "|\u00F0[\u0090-\u00BF][\u0080-\u00BF]{2}|[\u00F1-\u00F3][\u0080-\u00BF]{3}"
+              "|\u00F4[\u0080-\u008F][\u0080-\u00BF]{2}")
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts.
 
@@ -43,14 +53,15 @@ def read_message_table(spark: SparkSession, path: str, stream: bool = False,
     """Raw message rows with the declared schema, as a batch or a stream.
 
     ``format`` and ``options`` select another file format holding the same
-    columns (``orc``, or ``avro`` where its package is installed).  Batch
-    reads include files in sub-folders, where publishers place each commit of
-    messages.
+    columns (``orc``, or ``avro`` where its package is installed).  Files in
+    sub-folders are included, since publishers place each commit of messages in
+    its own.
     """
     if not stream:
         reader = spark.read.format(format).schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         return reader.options(**(options or {})).load(path)
-    reader = spark.readStream.format(format).schema(MESSAGE_SCHEMA).options(**(options or {}))
+    reader = spark.readStream.format(format).schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = reader.options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(stream_path(path))
@@ -61,10 +72,15 @@ def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A single unsplittable file (one parquet row group, a small micro-batch)
     arrives as one or two partitions, and the ingest plan has no shuffle that
-    would add parallelism later.  Such inputs are redistributed round-robin;
-    inputs that already have enough partitions, as any large table does,
-    are left untouched, so no shuffle is added at scale.
+    would add parallelism later.  Such inputs are redistributed round-robin.
+    Inputs that have enough partitions, are larger than ``SPREAD_BYTES`` or are
+    themselves worked out by a shuffle are left as they are.
     """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    if re.search(r"\b(Aggregate|Join|Window|Sort|Repartition\w*)\b", plan.toString()):
+        return frame
+    if int(str(plan.stats().sizeInBytes())) > SPREAD_BYTES:
+        return frame
     wanted = min_partitions or frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() >= wanted:
         return frame
@@ -73,7 +89,12 @@ def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def body_text(data: Column) -> Column:
     """Body bytes as UTF-8 text; each invalid byte becomes U+FFFD, null stays null."""
-    return F.make_valid_utf8(data.cast("string"))
+    text = data.cast("string")
+    # Bytes as letters: put characters between marks, replace the bytes that stand outside, take the marks away.
+    marked = F.regexp_replace(F.decode(data, "ISO-8859-1"), f"({_CHARACTER})", "\u0100$1\u0101")
+    mended = F.regexp_replace(marked, "(?<!\u0100[\u0080-\u00FF]{0,3})[\u0080-\u00FF]", "\u00EF\u00BF\u00BD")
+    plain = F.encode(F.translate(mended, "\u0100\u0101", ""), "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(plain)
 
 
 def body_is_utf8(data: Column) -> Column:

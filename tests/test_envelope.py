@@ -32,6 +32,9 @@ BODY_CASES = [
     ('{"ABC":[{"v":Infinity}]}', False), ('{"ABC":[{"v":"Infinity"}]}', False), ('{"ABC":[{"v":true}]}', False),
     ('{"ABC":[null]}', False), ('{"ABC":[{"q":1},]}', False), ("[]", False), ('[["ABC",[{"q":1}]]]', False),
     ('{"ABC"=[{"q"=1}]}', False), ('{"ABC":[{"ts":abc}]}', False), ('{"ABC":[]} /* open', False),
+    # trailing text that ends like a wrapped body, and number forms of Java
+    ('{"A":[{"q":1}]},{"~end-of-body~":[]}] junk {"B":', False), ('{"ABC":[{"q":"192d"}]}', False),
+    ('{"ABC":[{"v":"21.5F"}]}', False), ('{"ABC":[{"v":"0x1p3"}]}', False),
     (None, False),
 ]
 

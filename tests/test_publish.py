@@ -119,6 +119,46 @@ def test_quiet_sealing_holds_back_late_readings(spark, sf001):
             assert all(item in want[tag] for item in items)
 
 
+def test_second_run_adds_only_new_envelopes_and_streams_read_all(spark, sf0001):
+    from tagtide.streaming.publish import late_readings, run_publish_stream
+    readings = spark.read.parquet(table_path(sf0001, "device_readings"))
+    middle = readings.approxQuantile("envelope_id", [0.5], 0.0)[0]
+    work = new_work_dir(spark, "test-publish-twice")
+    out, source = f"{work}/messages", f"{work}/source"
+
+    def stored():
+        return set(spark.read.option("recursiveFileLookup", "true").parquet(out)
+                   .select("message_id", "_metadata.file_path", "_metadata.file_modification_time").collect())
+
+    readings.where(F.col("envelope_id") <= middle).write.parquet(source)
+    run_publish_stream(spark, source, readings.schema, f"{work}/publisher", out)
+    first = stored()
+    readings.where(F.col("envelope_id") > middle).write.mode("append").parquet(source)
+    run_publish_stream(spark, source, readings.schema, f"{work}/publisher", out)
+    second = stored()
+    assert first < second
+    back = read_messages(spark, out).collect()
+    assert {int(r.message_id): json.loads(r.payload) for r in back} == _expected_payloads(readings.collect())
+    q = (read_messages(spark, out, stream=True).writeStream.format("memory").queryName("published_stream_check")
+         .option("checkpointLocation", f"{work}/read-checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.message_id for r in spark.table("published_stream_check").collect()) == sorted(r.message_id for r in back)
+    assert late_readings(spark, f"{work}/publisher").count() == 0
+
+
+def test_late_readings_are_reported(spark):
+    from tagtide.streaming.publish import StagingPublisher, late_readings
+    work = new_work_dir(spark, "test-publish-late")
+    publisher = StagingPublisher(f"{work}/staging", f"{work}/messages", f"{work}/published", quiet_batches=1)
+    columns = "reading_id long, envelope_id long, tag_name string, q int, v double, ts timestamp"
+    # readings made up for the test: envelope 1 goes out after the second batch, and one of its readings comes third
+    for batch, (reading, envelope) in enumerate([(1, 1), (2, 2), (3, 1)]):
+        publisher(spark.createDataFrame([(reading, envelope, "T", 1, 1.0, None)], columns), batch)
+    publisher.flush(spark)
+    assert sorted(int(r.message_id) for r in read_messages(spark, f"{work}/messages").collect()) == [1, 2]
+    assert [r.reading_id for r in late_readings(spark, work).collect()] == [3]
+
+
 def test_stream_forms_of_reading_and_copying(spark, sf001):
     from tagtide.plans.publish import copy_messages_stream
     source = table_path(sf001, "telemetry_messages")

@@ -17,7 +17,7 @@ UTC = dt.timezone.utc
 tags = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), min_size=1, max_size=12)
 values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=64))
 qualities = st.one_of(st.none(), st.integers(min_value=-2**31, max_value=2**31 - 1))
-times = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2200, 1, 1)))
+times = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1, 1, 2), max_value=dt.datetime(9999, 12, 30)))
 readings = st.lists(st.tuples(st.integers(min_value=0, max_value=5), tags, qualities, values, times),
                     min_size=1, max_size=60)
 

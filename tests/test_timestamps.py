@@ -76,3 +76,21 @@ def test_wire_text_reads_back_as_truncated_time(spark, sf001):
         | ~(F.col("relabelled") == truncated + F.expr("INTERVAL 330 MINUTES"))))
     assert bad.count() == 0
     assert back.filter(F.col("ts").isNull() & F.col("back").isNotNull()).count() == 0
+
+
+def test_far_dates_and_trailing_breaks(spark):
+    texts = spark.createDataFrame([("2026-05-04T10:00:00+05:30\n",), ("2026-05-04\n",)], "t string")
+    assert texts.select(parse_reading_time(F.col("t")).alias("t")).where("t is not null").count() == 0
+    times = ["9999-12-31 23:59:59.999999", "1500-03-01 23:59:59.999999", "2400-01-01 23:59:59.999999"]
+    frame = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp(F.concat("t", F.lit("Z"))).alias("t"))
+    assert [r[0] for r in frame.select(format_wire_time(F.col("t"))).collect()] == [
+        t.replace(" ", "T")[:-3] + "Z" for t in times]
+
+
+def test_each_invalid_byte_is_replaced(spark):
+    from tagtide.sources.messages import body_text
+    # byte strings made up for the test
+    cases = {b"a\xe2\x82b": "a��b", "é€😀".encode() + b"\xff": "é€😀�", b"\xf0\x9f\x98": "�" * 3,
+             b"\xc3\xa9\xa9": "é�", b"ok": "ok"}
+    frame = spark.createDataFrame([(k,) for k in cases], "data binary")
+    assert [r[0] for r in frame.select(body_text(F.col("data"))).collect()] == list(cases.values())
