@@ -11,11 +11,12 @@ never sends an envelope from a single micro-batch:
    reading for it has arrived for ``quiet_batches`` micro-batches;
 3. sealed envelopes that were never published are packed (one hash
    aggregation on the envelope key) and written as one message each, and
-   their ids are logged.  A sealing round has a fixed name, so running it
-   again rewrites the same messages instead of adding copies.
+   their ids are logged.  A round that was interrupted before its log entry is
+   run again under the same name and rewrites its own messages; finished rounds
+   are never touched, and a round with nothing to send writes nothing.
 
-A reading that arrives after its envelope went out stays in staging and is
-not sent as a second message.
+An envelope goes out once.  Readings that arrive after that are held back, and
+``late_readings`` returns them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from tagtide.sources.tables import existing_schema, read_table, write_commit
 
 STAGED_BATCH = "staged_batch"
 SEAL_ROUND = "seal_round"
+SEALED_THROUGH = "sealed_through"
 
 
 def publish_sealed(spark: SparkSession, staging: str, out: str, log: str, seal_round: str,
@@ -43,19 +45,32 @@ def publish_sealed(spark: SparkSession, staging: str, out: str, log: str, seal_r
     if existing_schema(spark, staging) is None:
         return
     staged = read_table(spark, staging)
+    newest = staged.agg(F.max(STAGED_BATCH)).first()[0]
     last = staged.groupBy(envelope_key).agg(F.max(STAGED_BATCH).alias("_last"))
     if quiet_batches is not None:
-        newest = staged.agg(F.max(STAGED_BATCH)).first()[0]
         last = last.filter(F.col("_last") <= F.lit(newest - quiet_batches))
     todo = last.select(envelope_key)
     if existing_schema(spark, log) is not None:
         earlier = read_table(spark, log).filter(F.col(SEAL_ROUND) != seal_round).select(envelope_key)
         todo = todo.join(earlier, envelope_key, "left_anti")
+    if todo.isEmpty():
+        return
     readings = staged.join(todo, envelope_key, "left_semi").drop(STAGED_BATCH)
     messages = envelopes_as_messages(readings, envelope_key, attributes)
     # messages first, then the log: a round interrupted in between is simply run again
     write_commit(as_message_rows(messages), out, seal_round, replace=True)
-    write_commit(todo.withColumn(SEAL_ROUND, F.lit(seal_round)), log, seal_round, replace=True)
+    entries = todo.withColumns({SEAL_ROUND: F.lit(seal_round), SEALED_THROUGH: F.lit(newest).cast("long")})
+    write_commit(entries, log, seal_round, replace=True)
+
+
+def late_readings(spark: SparkSession, work: str, envelope_key: str = "envelope_id") -> DataFrame:
+    """Readings in the publisher's folder ``work`` that arrived after their envelope was published."""
+    staged = read_table(spark, f"{work}/staging")
+    if existing_schema(spark, f"{work}/published") is None:
+        return staged.drop(STAGED_BATCH).limit(0)
+    sealed = read_table(spark, f"{work}/published").select(envelope_key, SEALED_THROUGH)
+    late = staged.join(sealed, envelope_key).where(F.col(STAGED_BATCH) > F.col(SEALED_THROUGH))
+    return late.drop(STAGED_BATCH, SEALED_THROUGH)
 
 
 class StagingPublisher:
@@ -75,8 +90,15 @@ class StagingPublisher:
                            f"batch-{batch_id:012d}", self.quiet_batches, attributes=self.attributes)
 
     def flush(self, spark: SparkSession) -> None:
-        """Publish everything still staged: call once the input is exhausted."""
-        publish_sealed(spark, self.staging, self.out, self.log, "final", None, attributes=self.attributes)
+        """Publish everything still staged: call once the input is exhausted.
+
+        The round is numbered by the flushes in the log, so an interrupted one keeps its number.
+        """
+        done = 0
+        if existing_schema(spark, self.log) is not None:
+            rounds = read_table(spark, self.log).where(F.col(SEAL_ROUND).startswith("flush-"))
+            done = rounds.select(SEAL_ROUND).distinct().count()
+        publish_sealed(spark, self.staging, self.out, self.log, f"flush-{done:06d}", None, attributes=self.attributes)
 
 
 def start_publish_stream(spark: SparkSession, source: str, schema, work: str, out: str,
