@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.work import stash
 
-#: Members compared with the rest of their bucket in the first round; each later round takes four times as many.
+#: Members compared with the rest of their bucket in the first round; each later round takes 16 times as many.
 PIVOTS = 4
+#: Members of a bucket that a task holds at a time in later rounds, about.
+SLICE = 4096
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -50,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                    describe: Callable[[DataFrame], DataFrame] | None = None,
+                    may_link: Callable[[int, np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Components of the links that ``confirm`` finds between members of a bucket.
 
     ``members`` has ``key`` (the bucket) and ``id``; ``confirm`` gets candidate
@@ -58,26 +64,52 @@ def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame
     members of a bucket are compared with all others that aren't in their component
     yet, and then leave it.  A bucket is settled when its remaining members are in
     one component.  So thousands of near copies cost a few comparisons each, not one
-    for each pair, and no link between components is missed.  Returns ``node`` and
-    ``component`` as ``connected_components`` does.
+    for each pair, and no link between components is missed.
+
+    Members that nearly but not quite link would be compared with everyone.  After
+    the first round, ``describe`` gives the ids still unsettled a column ``about`` (64-bit
+    numbers, as many for each, in a binary), and ``may_link(key, about, other)`` says
+    which of some members of a bucket to compare with another one.  It must be false only if another bucket
+    brings the pair up or a link is ruled out.  Large buckets are dealt with in
+    slices.  Returns ``node`` and ``component`` as ``connected_components`` does.
     """
     members, links, each = members.withColumn("component", F.col("id")), None, PIVOTS
     components = members.select(F.col("id").alias("node"), "component").limit(0)
+
+    def paired(keys: tuple, rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+        about = np.frombuffer(b"".join(rows["about"]), np.int64).reshape(len(rows), -1)
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for pivot, component, own in zip(pivots["id"], pivots["component"], pivots["about"]):
+            others = ids[(components != component) & may_link(keys[0], about, np.frombuffer(own, np.int64))]
+            a.append(np.minimum(others, pivot))
+            b.append(np.maximum(others, pivot))
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+
     while True:
         main = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                          F.mode("component", True).alias("main")).where("lo < hi")
-        unsettled = stash(members.join(main.select("key", "main"), "key"), "unsettled")
+                                          F.mode("component", True).alias("main"),
+                                          F.ceil(F.count("*") / SLICE).alias("slices")).where("lo < hi")
+        unsettled = stash(members.join(main.select("key", "main", "slices"), "key"), "unsettled")
         if unsettled.isEmpty():
             return components
         order = Window.partitionBy("key").orderBy("id")
-        pivots = unsettled.where("component <> main").withColumn("n", F.row_number().over(order)).where(
-            F.col("n") <= each).select("key", F.col("id").alias("pivot"), F.col("component").alias("own"))
-        pairs = (unsettled.join(pivots, "key").where("component <> own")
-                 .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        found = stash(confirm(pairs).select("a", "b"), "links")
+        pivots = unsettled.where("component <> main").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
+        if links is None or not describe:
+            own = pivots.select("key", F.col("id").alias("pivot"), F.col("component").alias("own"))
+            pairs = unsettled.join(own, "key").where("component <> own").select(
+                F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        else:
+            about = stash(describe(unsettled.select("id").distinct()), "about")
+            rows = unsettled.withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
+            sliced = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+            left, right = (x.join(about, "id").select("key", "slice", "id", "component", "about")
+                           .toDF("key", "slice", "id", "component", "about").groupBy("key", "slice") for x in (rows, sliced))
+            pairs = left.cogroup(right).applyInPandas(paired, "a long, b long")
+        found = stash(confirm(pairs.distinct()).select("a", "b"), "links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
-        members = (unsettled.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
+        members = (unsettled.join(pivots.select("key", "id"), ["key", "id"], "left_anti")
                    .join(components.select(F.col("node").alias("id"), F.col("component").alias("to")), "id", "left")
                    .select("key", "id", F.coalesce("to", "id").alias("component")))
-        each *= 4
+        each *= 16

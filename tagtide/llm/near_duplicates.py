@@ -13,7 +13,8 @@ One pass over the texts hashes every document's distinct shingles and keeps
 Two sets that are 0.8 alike agree on a given band with probability 0.26, and
 on none of the 42 bands with probability 3e-6.  Documents with equal sets are
 one node from the start.  Buckets of documents that agree on a band are settled
-by ``cluster_buckets``, a few comparisons for each document.  A comparison first estimates the similarity from the registers,
+by ``cluster_buckets``, a few comparisons for each document; documents with too many
+shingles of their own to be linked with one another aren't compared.  A comparison first estimates the similarity from the registers,
 corrected for chance collisions, and confirms on the full sets.
 """
 
@@ -107,6 +108,25 @@ def _stored_set(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each hash of each set."""
+    for batch in batches:
+        for doc, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            hashes = _stored_set(data.as_py()).view(np.int64)
+            yield pa.record_batch([pa.array(np.full(len(hashes), doc)), pa.array(hashes)], names=["id", "hash"])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, as 64-bit numbers: its bands, its size, and its hashes that aren't its alone, counted in parts of their range."""
+    for batch in batches:
+        about = []
+        for bands, data, alone in zip(batch.column(1), batch.column(2), batch.column(3)):
+            hashes, own = _stored_set(data.as_py()), np.array(alone.as_py() or [], np.int64).view(np.uint64)
+            every, lone = (np.bincount((x >> np.uint64(57)).astype(np.int64), minlength=128) for x in (hashes, own))
+            about.append(np.concatenate([bands.as_py(), [len(hashes)], every - lone]).astype(np.int64).tobytes())
+        yield pa.record_batch([batch.column(0), pa.array(about, pa.binary())], names=["id", "about"])
+
+
 def _confirm(percent: int):
     """Keep the pairs whose sets are alike enough; rows carry both sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +175,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stash(banded.join(_small(shared), "key").groupBy("key", "set_key").agg(F.min("id").alias("id"))
                     .select("key", "id"), "members")
     wanted = stash(members.select("id").distinct(), "candidates")
-    sets = stash(full.join(_small(wanted), "id").select("id", "registers", "hashes").dropDuplicates(["id"]), "sets")
+    sets = stash(full.join(_small(wanted), "id").select("id", "bands", "registers", "hashes")
+                 .dropDuplicates(["id"]), "sets")
 
     side = [sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("hashes").alias(f"s{x}"))
             for x in "ab"]
-    components = cluster_buckets(members, lambda pairs: pairs.join(side[0], "a").join(side[1], "b").select(
-        "a", "b", "ra", "rb", "sa", "sb").mapInArrow(_confirm(percent), "a long, b long"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side[0], "a").join(side[1], "b").select("a", "b", "ra", "rb", "sa", "sb")
+        return both.mapInArrow(_confirm(percent), "a long, b long")
+
+    def describe(ids: DataFrame) -> DataFrame:
+        """Bands, size of the set, and how much another document in ``ids`` has too, by part of the hash range."""
+        own = stash(sets.join(_small(ids), "id").select("id", "bands", "hashes"), "unsettled-sets")
+        alone = own.select("id", "hashes").mapInArrow(_exploded, "id long, hash long").groupBy("hash").agg(
+            F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(
+            F.collect_list("hash").alias("alone"))
+        return own.join(alone, "id", "left").select("id", "bands", "hashes", "alone").mapInArrow(
+            _described, "id long, about binary")
+
+    def may_link(key: int, theirs: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The sets can share enough, and this is the first of the pair's common buckets."""
+        most = np.minimum(theirs[:, BANDS + 1:], own[BANDS + 1:]).sum(axis=1)
+        able = 100 * most >= percent * (theirs[:, BANDS] + own[BANDS] - most)
+        common = theirs[:, :BANDS] == own[:BANDS]
+        return able & (theirs[np.arange(len(theirs)), common.argmax(axis=1)] == key)
+
+    components = cluster_buckets(members, confirm, describe, may_link)
 
     classes = full.groupBy("set_key").agg(F.min("id").alias("node"))
     classes = classes.join(components, "node", "left").select(
