@@ -12,7 +12,7 @@ from tagtide.session import table_path
 
 # Made-up (body, valid) pairs for the test, covering each rule of the body check.
 BODY_CASES = [
-    ('{"ABC":[{"q":192,"v":542,"ts":"2021-02-20T02:09:23.263Z"}]}', True),
+    ('{"ABC":[{"q":192,"v":542,"ts":"2023-07-14T08:41:57.309Z"}]}', True),
     ("{}", True), ('{"ABC":[]}', True), ('{"ABC":[{}]}', True), ('{"ABC":[{"q":1,"x":9}]}', True),
     ('{"ABC":[{"q":"192","v":"1.5"}]}', True), ('{"ABC":[{"q":192.0}]}', True),
     ('{"ABC":[{"ts":123}]}', True), ('{"ABC":[{"q":1,"q":2}]}', True),

@@ -18,7 +18,7 @@ TIME_CASES = [
     ("2026-05-04T10:00:00.123+05:30", dt.datetime(2026, 5, 4, 4, 30, 0, 123000)),
     ("2026-05-04T10:00:00-00:00", dt.datetime(2026, 5, 4, 10, 0)),
     ("2022-02-10", dt.datetime(2022, 2, 10)),
-    ("2021-02-20 02:09:23.263 UTC", dt.datetime(2021, 2, 20, 2, 9, 23, 263000)),
+    ("2023-07-14 08:41:57.309 UTC", dt.datetime(2023, 7, 14, 8, 41, 57, 309000)),
     ("2026-05-04 10:00:00.123", dt.datetime(2026, 5, 4, 10, 0, 0, 123000)),
     ("2026-05-04T10:00:00.123456Z", dt.datetime(2026, 5, 4, 10, 0, 0, 123456)),
     ("2024-02-29T23:59:59Z", dt.datetime(2024, 2, 29, 23, 59, 59)),
