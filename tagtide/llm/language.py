@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -107,16 +106,39 @@ def _text_evidence(model: LetterModel):
                     rows[i] = model.log_pairs[:, seen] @ counts[seen] * min(1, MOST_PAIRS / len(pairs))
                 else:
                     rows[i, :-1] = -MOST_PAIRS  # no letter at all: undetermined
-            yield pa.record_batch([*batch.columns[1:], pa.array(list(rows), pa.list_(pa.float64()))],
-                                  names=[*batch.schema.names[1:], "text_log"])
+            yield pa.record_batch([*batch.columns[1:], *(pa.array(list(x), pa.list_(pa.float64())) for x in (rows, _normal(rows)))],
+                                  names=[*batch.schema.names[1:], "text_log", "p"])
     return run
 
 
-def _normal(values: list[Column]) -> Column:
-    """Probabilities from log weights."""
-    top = F.greatest(*values)
-    weights = [F.exp(v - top) for v in values]
-    return F.transform(F.array(*weights), lambda w: w / reduce(lambda a, b: a + b, weights))
+def _normal(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from a row of log weights for each document."""
+    weights = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _combine(languages: list[str], total: np.ndarray):
+    """Weigh the text's evidence with the counts of its keys, all without the document itself."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            def numbers(name: str) -> np.ndarray:
+                return np.array([x or [0.0] * len(languages) for x in batch.column(name).to_pylist()]).reshape(-1, len(languages))
+
+            logs, own = numbers("text_log"), numbers("p")
+            others = {key: np.maximum(numbers(f"n_{key}") - own, 0) for key in ("declared", "suffix", "domain", "host")}
+            prior = (total + 1) / (total.sum() + len(total))
+            for level in ("domain", "host"):
+                prior = (others[level] + PARENT_WEIGHT * prior) / (others[level].sum(axis=1, keepdims=True) + PARENT_WEIGHT)
+            combined = logs + np.log(prior)
+            for key in ("declared", "suffix"):
+                known = batch.column(f"n_{key}").is_valid().to_numpy(zero_copy_only=False)
+                combined += np.where(known[:, None], np.log((others[key] + 1) / (total + 20)), 0)
+            share = _normal(combined)
+            yield pa.record_batch([batch.column("id"), pa.array([languages[i] for i in share.argmax(axis=1)], pa.string()),
+                                   pa.array(share.max(axis=1), pa.float64()),
+                                   pa.array([languages[i] for i in own.argmax(axis=1)], pa.string())],
+                                  names=["id", "language", "confidence", "text_language"])
+    return run
 
 
 def identify_languages(docs: DataFrame, model: LetterModel, id_col: str = "doc_id", text_col: str = "text",
@@ -137,50 +159,22 @@ def identify_languages(docs: DataFrame, model: LetterModel, id_col: str = "doc_i
     rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"),
                        *(column(c).alias(k) for k, c in keys.items()))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    rows = rows.mapInArrow(_text_evidence(model), f"{kept}, text_log array<double>")
     n = len(model.languages)
-    rows = stash(rows.withColumn("p", _normal([F.col("text_log")[i] for i in range(n)])), "evidence")
+    rows = stash(rows.mapInArrow(_text_evidence(model), f"{kept}, text_log array<double>, p array<double>"), "evidence")
 
     def sums(frame: DataFrame, name: str) -> DataFrame:
         return frame.agg(F.array(*(F.sum(F.col("p")[i]) for i in range(n))).alias(name))
 
-    overall = sums(rows, "n_all").first()["n_all"]
-    total = F.array(*(F.lit(float(x or 0.0)) for x in overall))
+    total = np.array([x or 0.0 for x in sums(rows, "n_all").first()["n_all"]])
     for key, name in keys.items():
         if name:
             rows = rows.join(sums(rows.where(F.col(key).isNotNull()).groupBy(key), f"n_{key}"), key, "left")
         else:
             rows = rows.withColumn(f"n_{key}", F.lit(None).cast("array<double>"))
-
-    def without_own(name: str, i: int) -> Column:
-        """Documents of language i under a key, but for this one."""
-        return F.greatest(F.coalesce(F.col(name)[i] - F.col("p")[i], F.lit(0.0)), F.lit(0.0))
-
-    def added(values: list[Column]) -> Column:
-        return reduce(lambda a, b: a + b, values)
-
-    everything = float(sum(x or 0.0 for x in overall))
-    priors = [(total[i] + 1.0) / (everything + n) for i in range(n)]
-    for level in ("domain", "host"):
-        own = [without_own(f"n_{level}", i) for i in range(n)]
-        priors = [(own[i] + PARENT_WEIGHT * priors[i]) / (added(own) + PARENT_WEIGHT) for i in range(n)]
-        rows = rows.withColumn(f"prior_{level}", F.array(*priors))
-        priors = [F.col(f"prior_{level}")[i] for i in range(n)]
-    logs = []
-    for i in range(n):
-        log = F.col("text_log")[i] + F.log(priors[i])
-        for key in ("declared", "suffix"):
-            seen = F.log((without_own(f"n_{key}", i) + 1.0) / (total[i] + 20.0))
-            log = log + F.when(F.col(key).isNotNull(), seen).otherwise(0.0)
-        logs.append(log)
-    names = F.array(*(F.lit(x) for x in model.languages))
-    rows = rows.withColumn("logs", F.array(*logs)).withColumn("q", _normal([F.col("logs")[i] for i in range(n)]))
-
-    def best(name: str) -> Column:
-        return names[(F.array_position(F.col(name), F.array_max(name)) - 1).cast("int")]
-
-    return rows.select(F.col("id").alias(id_col), best("q").alias("language"), F.array_max("q").alias("confidence"),
-                       best("p").alias("text_language"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.select("id", "text_log", "p", *(f"n_{key}" for key in keys)).mapInArrow(
+        _combine(model.languages, total), f"id {id_type}, language string, confidence double, text_language string"
+    ).withColumnRenamed("id", id_col)
 
 
 def page_evidence(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
