@@ -1,10 +1,10 @@
 """Flatten schemaless JSON documents into one row per leaf value.
 
-Each document is parsed as strict JSON into a ``VARIANT``; a recursive CTE
-then walks every object member and array element with ``variant_explode``,
-one level per iteration, so documents of any depth and shape are handled by
-Spark itself.  A leaf is a string, number, boolean, null, empty object or
-empty array.
+Each document is parsed as strict JSON into a ``VARIANT``.  The first levels of
+nesting are unfolded one after another within a single narrow plan, where a node
+without children stays as it is; a recursive CTE walks whatever lies deeper, so
+documents of any depth and shape are handled by Spark itself.  A leaf is a
+string, number, boolean, null, empty object or empty array.
 
 Paths start at ``$`` and add ``['key']`` per object member (a quote or
 backslash in the key gets a backslash before it) and ``[i]`` per array
@@ -20,24 +20,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.envelope import END_MARKER
 
-_FLATTEN_SQL = r"""
-WITH RECURSIVE nodes(id, path, node) AS (
-  SELECT id, '$', variant_get(wrapped, '$[0]')
-  FROM (
-    SELECT {id_col} AS id,
-           try_parse_json(concat('[', {body_col}, '\n,"' || :end_marker || '"]')) AS wrapped
-    FROM {docs}
-  )
-  WHERE try_variant_get(wrapped, '$[1]', 'string') = :end_marker
-    AND try_variant_get(wrapped, '$[2]', 'variant') IS NULL
+#: Levels of nesting that one narrow plan unfolds; only what lies deeper is walked level by level.
+UNFOLDED_LEVELS = 10
+
+_STEP = r"""CASE WHEN e.key IS NULL THEN '[' || e.pos || ']'
+     ELSE '[''' || replace(replace(e.key, '\\', '\\\\'), '''', '\\''') || ''']' END"""
+
+# The document inside a JSON array, whose last element is a marker.
+_ROOTS = r"""
+SELECT id, '$' AS path, variant_get(wrapped, '$[0]') AS node, brackets
+FROM (
+  SELECT {id_col} AS id, length({body_col}) - length(translate({body_col}, '[{{', '')) AS brackets,
+         try_parse_json(concat('[', {body_col}, '\n,"' || :end_marker || '"]')) AS wrapped
+  FROM {docs}
+)
+WHERE try_variant_get(wrapped, '$[1]', 'string') = :end_marker
+  AND try_variant_get(wrapped, '$[2]', 'variant') IS NULL
+"""
+
+# One level further: the children of a node, or the node itself when it has none.
+_UNFOLD = f"""
+SELECT n.id, CASE WHEN e.pos IS NULL THEN n.path ELSE n.path || {_STEP} END AS path,
+       CASE WHEN e.pos IS NULL THEN n.node ELSE e.value END AS node, n.brackets
+FROM (%s) n, LATERAL variant_explode_outer(n.node) e
+"""
+
+_FLATTEN_SQL = f"""
+WITH RECURSIVE shallow AS (%s),
+deep(id, path, node) AS (
+  SELECT n.id, n.path || {_STEP}, e.value
+  FROM shallow n, LATERAL variant_explode(n.node) e
+  WHERE n.brackets > {UNFOLDED_LEVELS}
   UNION ALL
-  SELECT n.id,
-         n.path || CASE WHEN e.key IS NULL THEN '[' || e.pos || ']'
-                        ELSE '[''' || replace(replace(e.key, '\\', '\\\\'), '''', '\\''') || ''']'
-                   END,
-         e.value
-  FROM nodes n, LATERAL variant_explode(n.node) e
-  WHERE startswith(schema_of_variant(n.node), 'OBJECT') OR startswith(schema_of_variant(n.node), 'ARRAY')
+  SELECT n.id, n.path || {_STEP}, e.value
+  FROM deep n, LATERAL variant_explode(n.node) e
 )
 SELECT id, path, type, value
 FROM (
@@ -54,7 +70,8 @@ FROM (
          CASE WHEN startswith(kind, 'OBJECT') THEN kind = 'OBJECT<>'
               WHEN startswith(kind, 'ARRAY') THEN size(try_variant_get(node, '$', 'array<variant>')) = 0
               ELSE true END AS is_leaf
-  FROM (SELECT id, path, node, schema_of_variant(node) AS kind FROM nodes)
+  FROM (SELECT id, path, node, schema_of_variant(node) AS kind
+        FROM (SELECT id, path, node FROM shallow UNION ALL SELECT id, path, node FROM deep))
 )
 WHERE is_leaf
 """
@@ -72,6 +89,9 @@ def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, body_col: st
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    sql = (_FLATTEN_SQL.replace("{id_col}", f"`{id_col}`").replace("{body_col}", f"`{body_col}`"))
+    nodes = _ROOTS.replace("{id_col}", f"`{id_col}`").replace("{body_col}", f"`{body_col}`")
+    for _ in range(UNFOLDED_LEVELS):
+        nodes = _UNFOLD.replace("%s", nodes)
+    sql = _FLATTEN_SQL.replace("%s", nodes)
     flat = spark.sql(sql, args={"end_marker": END_MARKER}, docs=docs.select(id_col, body_col))
     return flat.withColumnRenamed("id", id_col)
