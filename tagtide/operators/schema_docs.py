@@ -23,8 +23,12 @@ DOCUMENT_TYPES = {
     "TIMESTAMP": T.TimestampType(),
 }
 
-# The three output tables and the number of columns the ingest job fills.
-OUTPUT_TABLE_WIDTHS = {"fact_main": 8, "error_cache": 6, "invalid_schema": 3}
+# The three output tables and the type of the value that the ingest job puts in each position.
+OUTPUT_TABLE_TYPES = {
+    "fact_main": ["NUMERIC", "NUMERIC", "BOOL", "STRING", "NUMERIC", "NUMERIC", "TIMESTAMP", "TIMESTAMP"],
+    "error_cache": ["STRING", "STRING", "NUMERIC", "NUMERIC", "TIMESTAMP", "TIMESTAMP"],
+    "invalid_schema": ["STRING", "STRING", "STRING"],
+}
 
 
 class SchemaDocumentError(ValueError):
@@ -76,15 +80,16 @@ def schema_from_fields(names: list[str], types: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, DOCUMENT_TYPES[t], True) for n, t in zip(names, types)])
 
 
-def resolve_output_schemas(docs: DataFrame, widths: dict[str, int] | None = None) -> dict[str, T.StructType]:
+def resolve_output_schemas(docs: DataFrame, tables: dict[str, list[str]] | None = None) -> dict[str, T.StructType]:
     """Spark schemas of the output tables, checked before anything is written.
 
     Raises ``SchemaDocumentError`` when a document is missing or unreadable,
-    names an unknown type, or has another field count than its table needs.
-    Only the few documents named in ``widths`` reach the driver.
+    names an unknown type, has another field count than its table needs, or
+    declares a type that the value in that position can't take (every value can
+    be text).  Only the few documents named in ``tables`` reach the driver.
     """
-    widths = widths or OUTPUT_TABLE_WIDTHS
-    rows = (check_documents(docs.filter(F.col("doc_name").isin(list(widths))))
+    tables = tables or OUTPUT_TABLE_TYPES
+    rows = (check_documents(docs.filter(F.col("doc_name").isin(list(tables))))
             .select("doc_name", "readable", "n_fields", "field_names", "field_types", "unknown_types")
             .collect())
     found: dict[str, object] = {}
@@ -93,7 +98,7 @@ def resolve_output_schemas(docs: DataFrame, widths: dict[str, int] | None = None
             raise SchemaDocumentError(f"schema document {row['doc_name']} appears twice")
         found[row["doc_name"]] = row
     schemas = {}
-    for name, width in widths.items():
+    for name, types in tables.items():
         row = found.get(name)
         if row is None:
             raise SchemaDocumentError(f"no schema document for {name}")
@@ -101,8 +106,11 @@ def resolve_output_schemas(docs: DataFrame, widths: dict[str, int] | None = None
             raise SchemaDocumentError(f"schema document {name} is unreadable")
         if row["unknown_types"]:
             raise SchemaDocumentError(f"schema document {name} has unknown types {row['unknown_types']}")
-        if row["n_fields"] != width:
-            raise SchemaDocumentError(f"schema document {name} has {row['n_fields']} fields, expected {width}")
+        if row["n_fields"] != len(types):
+            raise SchemaDocumentError(f"schema document {name} has {row['n_fields']} fields, expected {len(types)}")
+        for field, declared, value in zip(row["field_names"], row["field_types"], types):
+            if declared not in (value, "STRING"):
+                raise SchemaDocumentError(f"schema document {name} declares {field} as {declared}; its values are {value}")
         schemas[name] = schema_from_fields(list(row["field_names"]), list(row["field_types"]))
     return schemas
 
