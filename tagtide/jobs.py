@@ -3,7 +3,8 @@
 The folder holds the inputs as ``<name>.parquet``: ``telemetry_messages``
 (raw broker messages), ``tag_entries`` (raw tag dimension), ``schema_docs``
 (output schema documents), ``device_readings`` (readings to publish),
-``status_docs`` (schemaless gateway status) and ``events``.  Jobs that write
+``publish_log`` (what publishers sent), ``status_docs`` (schemaless gateway
+status) and ``events``.  Jobs that write
 tables do so under a fresh folder in the session's shared checkpoint folder
 and return what they wrote, read back.
 """
@@ -21,11 +22,12 @@ from tagtide.operators.enrich import enrich_readings
 from tagtide.operators.envelope import decode_envelopes, explode_readings, validate_payloads
 from tagtide.operators.jsontree import flatten_json
 from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
-from tagtide.plans import ingest, publish
+from tagtide.plans import ingest, publish, reports
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages, spread
 from tagtide.sources.tables import existing_schema
 from tagtide.streaming.ingest import run_ingest_stream
+from tagtide.streaming.latest import start_latest_values_stream
 from tagtide.streaming.publish import run_publish_stream
 
 
@@ -141,6 +143,33 @@ def reading_lateness_by_gateway_job(spark: SparkSession, folder: str) -> DataFra
     return ingest.reading_lateness(_messages(spark, folder))
 
 
+def reconcile_publish_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message id: what the publishers logged as sent against what arrived."""
+    return reports.reconcile_publish_log(_messages(spark, folder), _table(spark, folder, "publish_log"))
+
+
+def tag_hourly_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known tag and hour: range, last value and time-weighted mean."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return reports.tag_hourly_history(_messages(spark, folder), dimension)
+
+
+def missed_tag_worklist_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag name that readings miss on: how many they are, and the tag probably meant."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return reports.missed_tag_worklist(_messages(spark, folder), dimension)
+
+
+def latest_tag_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current value of every known tag, after the message stream has been read to its end."""
+    work = new_work_dir(spark, "latest-values")
+    query, table = start_latest_values_stream(
+        spark, table_path(folder, "telemetry_messages"), _table(spark, folder, "tag_entries"),
+        f"{work}/values", f"{work}/checkpoint")
+    query.awaitTermination()
+    return table.read(spark)
+
+
 # --- timestamps ----------------------------------------------------------------
 
 def format_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +249,15 @@ def publish_readings_stream_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
 
 
+#: Attributes that the original producer sends with every message.
+PRODUCER_ATTRIBUTES = {"key1": "v1"}
+
+
+def publish_readings_to_broker_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker record of every envelope of device_readings; ``publish.send_readings`` sends them."""
+    return publish.readings_as_records(_rows(spark, folder, "device_readings"), PRODUCER_ATTRIBUTES)
+
+
 def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages copied to a new location and read back."""
     out = new_work_dir(spark, "published-messages")

@@ -39,6 +39,7 @@ from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.envelope import judge, unnest
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
 from tagtide.session import shared_root
+from tagtide.sources.catalog import name_table, refresh_tables
 from tagtide.sources.tables import prepare_tables, read_table, write_commit
 
 FACT_TABLE = "fact_main"
@@ -187,6 +188,10 @@ class IngestTargets:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.paths[name], self.schemas[name])
 
+    def name_in(self, spark: SparkSession, database: str) -> None:
+        """Make the tables known to the catalog as ``database.fact_main`` and so on, with their latest rows."""
+        refresh_tables(spark, [name_table(spark, database, n, self.paths[n], self.schemas[n]) for n in OUTPUT_TABLES])
+
 
 def write_routed(routed: DataFrame, targets: IngestTargets, instant: dt.datetime,
                  commit: str, replace: bool = False, reliable: bool = False) -> None:

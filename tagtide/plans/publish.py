@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.timestamps import parse_reading_time
 from tagtide.operators.encode import pack_envelopes
 from tagtide.operators.envelope import explode_readings
-from tagtide.sources.messages import body_text, publish_messages, read_message_table
+from tagtide.sources.kafka import messages_to_kafka, write_kafka_messages
+from tagtide.sources.messages import as_message_rows, body_text, publish_messages, read_message_table
 
 
 def _attributes(values: dict[str, str] | None) -> Column:
@@ -38,6 +39,20 @@ def publish_readings(readings: DataFrame, path: str, attributes: dict[str, str]
     publish_messages(envelopes_as_messages(readings, envelope_key, attributes, **columns), path)
 
 
+def readings_as_records(readings: DataFrame, attributes: dict[str, str] | None = None,
+                        envelope_key: str = "envelope_id") -> DataFrame:
+    """``<envelope_key>, value, headers``: the broker record of every envelope; it has no key."""
+    messages = as_message_rows(envelopes_as_messages(readings, envelope_key, attributes))
+    return messages_to_kafka(messages, "message_id").select(
+        F.col("message_id").cast(readings.schema[envelope_key].dataType).alias(envelope_key), "value", "headers")
+
+
+def send_readings(readings: DataFrame, options: dict[str, str], attributes: dict[str, str] | None = None,
+                  envelope_key: str = "envelope_id") -> None:
+    """Pack readings into envelopes and send each as one record to a Kafka topic."""
+    write_kafka_messages(as_message_rows(envelopes_as_messages(readings, envelope_key, attributes)), options)
+
+
 def copy_messages(spark: SparkSession, source: str, path: str) -> None:
     """Copy stored messages, body text and attributes, to another location."""
     raw = read_message_table(spark, source)

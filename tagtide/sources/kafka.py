@@ -43,17 +43,22 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     ).select([F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
 
 
-def messages_to_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka record columns (``key, value, headers``) of stored messages."""
+def messages_to_kafka(messages: DataFrame, *keep: str) -> DataFrame:
+    """Kafka record columns (``key, value, headers``) of stored messages, after the columns ``keep``."""
     headers = F.transform(F.map_entries(F.coalesce(F.col("attributes"), F.create_map().cast("map<string,string>"))),
                           lambda e: F.struct(e["key"].alias("key"), F.encode(e["value"], "UTF-8").alias("value")))
     return messages.select(
-        F.when(F.col("ordering_key") != "", F.encode(F.col("ordering_key"), "UTF-8")).alias("key"),
+        *keep, F.when(F.col("ordering_key") != "", F.encode(F.col("ordering_key"), "UTF-8")).alias("key"),
         F.col("data").alias("value"),
         headers.alias("headers"),
     )
 
 
+def write_kafka_messages(messages: DataFrame, options: dict[str, str]) -> None:
+    """Send stored messages to a Kafka topic (``kafka.bootstrap.servers``, ``topic``, ...)."""
+    messages_to_kafka(messages).write.format("kafka").options(**options).save()
+
+
 def read_kafka_messages(spark: SparkSession, options: dict[str, str], stream: bool = True) -> DataFrame:
     """Stored-message rows from a Kafka topic (``kafka.bootstrap.servers``, ``subscribe``, ...)."""
     reader = spark.readStream if stream else spark.read
