@@ -29,6 +29,14 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Every node has one link to a smaller one, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return not ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where(
+        "down > 1 or down > 0 and up > 0").count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every linked node.
 
@@ -40,18 +48,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stash(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .distinct(), "links")
-    before = None
-    while True:
+    while not _is_settled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         found = _to_smallest(large)
         small = found.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             found.select("u", F.col("m").alias("v"))).distinct()
         edges = stash(small, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
 def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
@@ -73,8 +77,7 @@ def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame
     brings the pair up or a link is ruled out.  Large buckets are dealt with in
     slices.  Returns ``node`` and ``component`` as ``connected_components`` does.
     """
-    members, links, each = members.withColumn("component", F.col("id")), None, PIVOTS
-    components = members.select(F.col("id").alias("node"), "component").limit(0)
+    members, components, each = members.withColumn("component", F.col("id")), None, PIVOTS
 
     def paired(keys: tuple, rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
         ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
@@ -91,11 +94,11 @@ def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame
                                           F.mode("component", True).alias("main"),
                                           F.ceil(F.count("*") / SLICE).alias("slices")).where("lo < hi")
         unsettled = stash(members.join(main.select("key", "main", "slices"), "key"), "unsettled")
-        if unsettled.isEmpty():
-            return components
+        if not unsettled.count():
+            return members.select(F.col("id").alias("node"), "component").limit(0) if components is None else components
         order = Window.partitionBy("key").orderBy("id")
         pivots = unsettled.where("component <> main").withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
-        if links is None or not describe:
+        if components is None or not describe:
             own = pivots.select("key", F.col("id").alias("pivot"), F.col("component").alias("own"))
             pairs = unsettled.join(own, "key").where("component <> own").select(
                 F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
@@ -107,8 +110,9 @@ def cluster_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame
                            .toDF("key", "slice", "id", "component", "about").groupBy("key", "slice") for x in (rows, sliced))
             pairs = left.cogroup(right).applyInPandas(paired, "a long, b long")
         found = stash(confirm(pairs.distinct()).select("a", "b"), "links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
+        if components is not None:
+            found = found.unionByName(components.toDF("a", "b"))
+        components = connected_components(found)
         members = (unsettled.join(pivots.select("key", "id"), ["key", "id"], "left_anti")
                    .join(components.select(F.col("node").alias("id"), F.col("component").alias("to")), "id", "left")
                    .select("key", "id", F.coalesce("to", "id").alias("component")))

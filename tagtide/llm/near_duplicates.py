@@ -1,14 +1,13 @@
 """Near-duplicate documents by HyperMinHash registers over word shingles.
 
-One pass over the texts hashes every document's distinct shingles and keeps
-
-* its set, for exact confirmation;
-* 256 registers: the leading bits of a shingle's hash choose a register, and
-  the register stores the leading-zero count and ten mantissa bits of the
-  smallest remainder that fell into it (16 bits in all).  A register that no
-  shingle reached copies one that some did, by a fixed order of its own, so
-  short documents have full signatures too;
-* one key for each band of six registers.
+One pass over the texts hashes every document's distinct shingles into 256
+registers: the leading bits of a shingle's hash choose a register, and the
+register stores the leading-zero count and ten mantissa bits of the smallest
+remainder that fell into it (16 bits in all).  A register that no shingle
+reached copies one that some did, by a fixed order of its own, so short
+documents have full signatures too.  Only one key for each band of six registers
+is kept of every document.  The texts of those that share a band with another
+set are read again, and their registers and whole sets are stored to compare.
 
 Two sets that are 0.8 alike agree on a given band with probability 0.26, and
 on none of the 42 bands with probability 3e-6.  Documents with equal sets are
@@ -20,7 +19,7 @@ corrected for chance collisions, and confirms on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,8 @@ STORED = 5
 #: Largest number of ids or keys sent to every executor, 16 bytes each; beyond it the join is shuffled.
 BROADCAST_ROWS = 1_000_000
 
-_SKETCH = "id long, n_shingles long, set_key long, bands array<long>, registers binary, hashes binary"
+_SKETCH = pa.schema({"id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.int64(), "bands": pa.list_(pa.int64())})
+_WHOLE = pa.schema({"id": pa.int64(), "bands": pa.list_(pa.int64()), "registers": pa.binary(), "hashes": pa.binary()})
 _BORROW = np.array([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, (BANDS, BAND), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,29 +79,29 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tu
     return ((a == b).mean() - chance) / (1 - chance), 0.4 / np.sqrt(max(reached, 1))
 
 
-def _sketches(width: int):
+def _of_texts(width: int, row: Callable[[np.ndarray], tuple], empty: tuple, schema: pa.Schema):
+    """Rows of ``schema``: the id of each text and what ``row`` says of its shingle set, or ``empty``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                rows = []
-                for hashes in shingle_sets(part.column(1), width):
-                    if not len(hashes):
-                        rows.append((0, None, None, None, None))
-                        continue
-                    signature = registers(hashes)
-                    key = mix(hashes + np.uint64(len(hashes))).sum(dtype=np.uint64).astype(np.int64)
-                    stored = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - STORED:]
-                    rows.append((len(hashes), int(key), band_keys(signature), signature.tobytes(), stored.tobytes()))
-                counts, keys, bands, signatures, sets = zip(*rows)
-                yield pa.record_batch(
-                    [part.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary()),
-                     pa.array(sets, pa.binary())],
-                    names=["id", "n_shingles", "set_key", "bands", "registers", "hashes"])
+                rows = [row(hashes) if len(hashes) else empty for hashes in shingle_sets(part.column(1), width)]
+                columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), list(schema)[1:])]
+                yield pa.record_batch([part.column(0), *columns], schema=schema)
     return run
 
 
+def _sketch(hashes: np.ndarray) -> tuple:
+    key = mix(hashes + np.uint64(len(hashes))).sum(dtype=np.uint64).astype(np.int64)
+    return len(hashes), int(key), band_keys(registers(hashes))
+
+
+def _whole(hashes: np.ndarray) -> tuple:
+    signature = registers(hashes)
+    stored = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - STORED:]
+    return band_keys(signature), signature.tobytes(), stored.tobytes()
+
+
 def _stored_set(data: bytes) -> np.ndarray:
     wide = np.zeros((len(data) // STORED, 8), np.uint8)
     wide[:, 8 - STORED:] = np.frombuffer(data, np.uint8).reshape(-1, STORED)
@@ -164,8 +164,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their component_id is null, and they are kept.  Rows of one id are one
     document; each is returned.
     """
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    sketch = stash(texts.mapInArrow(_sketches(width), _SKETCH), "sketches")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sketch = stash(texts.mapInArrow(_of_texts(width, _sketch, (0, None, None), _SKETCH),
+                                    "id long, n_shingles long, set_key long, bands array<long>"), "sketches")
     full = sketch.where("id is not null and n_shingles > 0")
 
     # Buckets with two different sets or more, and their members: for equal sets, the smallest id.
@@ -175,8 +176,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stash(banded.join(_small(shared), "key").groupBy("key", "set_key").agg(F.min("id").alias("id"))
                     .select("key", "id"), "members")
     wanted = stash(members.select("id").distinct(), "candidates")
-    sets = stash(full.join(_small(wanted), "id").select("id", "bands", "registers", "hashes")
-                 .dropDuplicates(["id"]), "sets")
+    sets = stash(texts.join(_small(wanted), "id").select("id", "text").mapInArrow(
+        _of_texts(width, _whole, (None, None, None), _WHOLE),
+        "id long, bands array<long>, registers binary, hashes binary")
+        .where("hashes is not null").dropDuplicates(["id"]), "sets")
 
     side = [sets.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("hashes").alias(f"s{x}"))
             for x in "ab"]
