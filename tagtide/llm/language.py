@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 from tagtide.llm.shingles import texts_and_words
 from tagtide.llm.work import stash
 
-#: Documents used to learn the letter pairs, at most (about): a sample by hash of the text.
-TRAINING_ROWS = 20_000
-#: A language takes part if it has this share of the training documents.
-LEAST_SHARE = 0.001
+#: Distinct texts of each language used to learn its letter pairs, at most (about): a sample by hash of the text.
+TRAINING_TEXTS = 20_000
+#: Most that a pair unseen in a language counts there, as a share of what it counts for ``und``: a
+#: language known from a few words must not take the texts that fit none.
+UNSEEN = 1 / 4
+#: Languages whose pairs a task counts at a time.
+_COUNTED = 64
 #: Letter pairs that a text's evidence counts for at most: neighbouring pairs aren't independent.
 MOST_PAIRS = 100
 #: Documents that a parent level (domain, all) counts for in a host's prior.
@@ -62,9 +65,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language, (data, _) in zip(batch.column(0).to_pylist(), texts_and_words(batch.column(1))):
-            own = counts.setdefault(language, np.zeros(1 << 16, np.int64))
-            own += np.bincount(_pairs(data), minlength=1 << 16)
-            own[0x2020] += 1  # no pair of letters: counts the documents
+            if language not in counts:
+                if len(counts) == _COUNTED:
+                    yield from _counted(counts)
+                    counts.clear()
+                counts[language] = np.zeros(1 << 16, np.int64)
+            counts[language] += np.bincount(_pairs(data), minlength=1 << 16)
+    yield from _counted(counts)
+
+
+def _counted(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for language, own in counts.items():
         seen = np.flatnonzero(own)
         yield pa.record_batch([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(own[seen])],
@@ -72,26 +82,31 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_letters(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
-                most: int = TRAINING_ROWS) -> LetterModel:
-    """Learn letter pairs from about ``most`` documents of known language."""
-    known = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text")).where("language is not null")
-    share = min(1.0, most / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = picked.mapInArrow(_count_pairs, "language string, pair long, n long").groupBy("language", "pair").agg(
-        F.sum("n").alias("n"))
-    counts = stash(counts, "letters")
-    sizes = counts.where(f"pair = {0x2020}").select("language", "n").withColumn("all", F.expr("sum(n) over ()"))
-    languages = sorted(r.language for r in sizes.where(F.col("n") >= LEAST_SHARE * F.col("all")).collect())
-    table = counts.where(F.col("language").isin(languages)).toPandas()
-    out = np.full((len(languages) + 1, 1 << 16), 1.0)
+                most: int = TRAINING_TEXTS) -> LetterModel:
+    """Learn the letter pairs of every language from about ``most`` distinct texts of each.
+
+    However rare a language is among the documents, it takes part if any of its
+    texts has a letter.  Null and empty texts and copies don't count, nor do
+    documents marked as undetermined.
+    """
+    known = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text")).where(
+        F.col("text").isNotNull() & (F.col("text") != "") & ~F.col("language").isin("", UNDETERMINED)
+    ).withColumn("key", F.xxhash64("text"))
+    parts = 10**15  # of the range of hashes
+    shares = known.groupBy("language").agg(
+        (F.least(F.lit(1.0), most / F.approx_count_distinct("key", 0.02)) * parts).cast("long").alias("below"))
+    picked = known.join(F.broadcast(shares), "language").where(F.pmod("key", F.lit(parts)) < F.col("below"))
+    counts = picked.dropDuplicates(["language", "key"]).select("language", "text").mapInArrow(
+        _count_pairs, "language string, pair long, n long").groupBy("language", "pair").agg(F.sum("n").alias("n"))
+    found = {language: own for language, own in counts.toPandas().groupby("language")}
+    languages = sorted(found)
+    out = np.full((len(languages) + 1, 1 << 16), 1 / 4096, np.float32)
     for i, language in enumerate(languages):
-        own = table[table["language"] == language]
         n = np.zeros(1 << 16)
-        n[own["pair"]] = own["n"]
-        n[0x2020] = 0
-        out[i] = (n + 0.05) / (n.sum() + 0.05 * 4096)
-    out[-1] = 1 / 4096
-    return LetterModel([*languages, UNDETERMINED], np.log(out).astype(np.float32))
+        n[found[language]["pair"]] = found[language]["n"]
+        share = (n + 0.05) / (n.sum() + 0.05 * 4096)
+        out[i] = np.where(n > 0, share, np.minimum(share, UNSEEN / 4096))
+    return LetterModel([*languages, UNDETERMINED], np.log(out, out=out))
 
 
 def _text_evidence(model: LetterModel):

@@ -173,6 +173,26 @@ def test_languages(spark, sf001, odd_docs):
     assert {r.language for r in odd if r.doc_id in (0, 1, 2)} == {"und"}
 
 
+def test_rare_languages_take_part(spark):
+    """Two Greek and three Finnish texts among thousands of others, many of them copies or null."""
+    r = random.Random(4)
+    words = {"en": "the and of with that was from have this which their would there been".split(),
+             "fi": "ja on ei että hän mutta kuin niin myös ovat joka sitten yhdessä päivää".split(),
+             "el": "και το της είναι από για στην αυτό που δεν θα τους όταν ήταν".split()}
+
+    def text(language):
+        return " ".join(r.choice(words[language]) for _ in range(80))
+
+    rows = [(text("en"), "en") for _ in range(4000)] + [("the same text", "en")] * 3000 + [(None, "en")] * 3000
+    rows += [(text("el"), "el") for _ in range(2)] + [(text("fi"), "fi") for _ in range(3)] + [("xqzj", "und"), ("ab", "tiny")]
+    model = language.fit_letters(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["el", "en", "fi", "tiny", "und"]
+    noise = "".join(r.choice("bcdfghjklmnpqrstvwxz") for _ in range(300))
+    new = [text("en")] * 2000 + [text("el"), text("fi"), noise + " ab"]
+    found = language.identify_languages(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model)
+    assert [x.language for x in found.where("doc_id >= 1999").orderBy("doc_id").collect()] == ["en", "el", "fi", "und"]
+
+
 def test_sources_decide_what_a_text_leaves_open(spark, sf001):
     model = language.fit_letters(spark.read.parquet(table_path(sf001, "documents")))
     german = "der die und ist nicht mit einer von zu keit lich schung"
