@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps, all columns included; the last returns the pieces of packed sequences.
 Stages are written as Parquet and read again, so a failure costs one stage.
+
+Filters decide on each row by itself: a doc_id can be missing, repeated, or stand
+on different texts.
 """
 
 from __future__ import annotations
@@ -19,28 +22,45 @@ from tagtide.session import table_path
 LEAST_QUALITY = 0.5
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``ids``."""
-    return docs.join(ids.dropDuplicates(["doc_id"]), "doc_id", "left_anti").select(docs.columns)
+#: Column that numbers the rows of a stage while it runs.
+ROW = "stage_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that every reader sees the same ones."""
+    return stash(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered documents whose number isn't in ``dropped``, without their numbers."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on all labels, doesn't reject."""
-    stats = quality.text_statistics(docs)
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    rows = _numbered(docs)
+    stats = quality.text_statistics(rows, ROW)
+    labelled = rows.groupBy("doc_id").agg(F.min(ROW).alias("id"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where("quality in (0, 1)").dropDuplicates(["doc_id"])
+    labels = labels.join(labelled, "doc_id").select("id", F.col("quality").alias("label"))
     scored = quality.score_quality(stats, quality.fit_quality(stats, labels))
-    return _only(docs, scored.where(F.col("score") < LEAST_QUALITY).select(F.col("id").alias("doc_id")))
+    return _without(rows, scored.where(F.col("score") < LEAST_QUALITY).withColumnRenamed("id", ROW))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; the table's own mark and the source count as evidence."""
-    found = language.identify_languages(docs, language.fit_letters(docs), declared_col="lang", host_col="source")
-    return _only(docs, found.where(F.col("language") == language.UNDETERMINED).select("doc_id"))
+    rows = _numbered(docs)
+    found = language.identify_languages(rows, language.fit_letters(rows), ROW, declared_col="lang", host_col="source")
+    return _without(rows, found.where(F.col("language") == language.UNDETERMINED))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("not kept").select("doc_id"))
+    """One document of each group of near duplicates: the one with the smallest doc_id, if any has one."""
+    rows = _numbered(docs)
+    groups = stash(near_duplicates(rows, ROW).select(ROW, "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(rows.select("doc_id", ROW), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return _without(rows, groups.join(first, ROW, "left_anti"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
