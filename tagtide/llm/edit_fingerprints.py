@@ -9,6 +9,10 @@ the walks wrote, wherever characters were inserted or removed.
 A fingerprint samples 256 places of what was written, four hashed bits each.  The
 places follow from the length alone and mostly stay when it changes a little.
 Texts agree on a place by chance once in sixteen; ``likeness`` takes that out.
+
+To find similar texts, walks also start anew at places that the characters there
+determine, and read a short stretch each.  An edit disturbs only the stretches it
+falls into, however long the text is and however many edits there are elsewhere.
 """
 
 from __future__ import annotations
@@ -27,6 +31,12 @@ from tagtide.llm.work import stash
 SAMPLES = 256
 #: Sampled places that make a band, and bands of a fingerprint.
 BAND, BANDS = 8, 48
+#: Places of a text where walks start anew, and the characters that determine one.
+PLACES, GRAM = 64, 8
+#: Steps of such a walk (it reads about half as many characters), and of further ones in texts of up to ``SHORT`` characters.
+STRETCH, SHORT_STRETCH, SHORT = 40, 16, 400
+#: Cells that a text's runs of three characters are counted in.
+_CELLS = 256
 
 #: Steps after which the coins repeat, and kinds of characters that have coins of their own.
 _STEPS, _KINDS = 8192, 64
@@ -56,6 +66,8 @@ def _places() -> np.ndarray:
 
 
 _STAYS, _PLACES = _stays(), _places()
+_MOVES = np.random.default_rng(6).integers(0, 2, (_KINDS, STRETCH))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BANDS = np.random.default_rng(5).permuted(np.tile(np.arange(SAMPLES), (BANDS, 1)), axis=1)[:, :BAND]
 
 
@@ -95,6 +107,56 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     return out
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _grams(text: np.ndarray, width: int, n: int) -> np.ndarray:
+    """Hashes of the first ``n`` runs of ``width`` characters."""
+    out = np.zeros(n, np.uint64)
+    for i in range(width):
+        out = out * _FACTOR + text[i:i + n] + np.uint64(1)
+    return mix(out)
+
+
+def stretches(text: str) -> np.ndarray:
+    """A key for each stretch that a walk reads from one of the text's places.
+
+    The places are those where the next characters have the smallest hashes, so
+    texts that share a stretch mostly start a walk in it at the same character.
+    """
+    codes = _codes(text)
+    padded = np.concatenate([codes, np.zeros(STRETCH + GRAM, np.uint32)]).astype(np.uint64)
+    kinds = (padded.astype(np.uint32) * np.uint32(2654435761) >> np.uint32(26)).astype(np.int64)
+    starts = np.unique(_grams(padded, GRAM, len(codes)), return_index=True)[1][:PLACES]
+    keys = []
+    for steps in (STRETCH, SHORT_STRETCH) if len(codes) <= SHORT else (STRETCH,):
+        at, written = starts, np.full(len(starts), steps, np.uint64)
+        for step in range(steps):
+            written = written * _FACTOR + padded[at]
+            at = at + _MOVES[kinds[at], step]
+        keys.append(mix(written).view(np.int64))
+    return np.unique(np.concatenate(keys))
+
+
+def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys = stretches(text.as_py())
+            yield pa.record_batch([pa.array(keys), pa.array(np.full(len(keys), doc))], names=["key", "id"])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text, as 64-bit numbers: its length, and its runs of three characters, counted in cells."""
+    for batch in batches:
+        about = []
+        for text in batch.column(1):
+            codes = _codes(text.as_py())
+            cells = (_grams(codes, 3, max(0, len(codes) - 2)) % np.uint64(_CELLS)).astype(np.int64)
+            about.append(np.append(len(codes), np.bincount(cells, minlength=_CELLS)).astype(np.int64).tobytes())
+        yield pa.record_batch([batch.column(0), pa.array(about, pa.binary())], names=["id", "about"])
+
+
 def likeness(a: str, b: str) -> float:
     """Share of two texts that is alike, by their fingerprints: 1 for equal ones, about 0 for unrelated ones."""
     if not a or not b:
@@ -133,9 +195,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Group texts whose edit distance is at most 100 - ``percent`` % of the longer one's length.
 
     Returns the id, fingerprint and class_id (the smallest id that links lead to)
-    of every row.  Texts whose fingerprints agree on one of 48 bands of eight
-    sampled places are compared, and confirmed by their edit distance: a pair that
-    differs in a tenth is found in nearly all cases.  Null and empty texts and rows
+    of every row.  Texts that share a stretch, or whose fingerprints agree on one of
+    48 bands of eight sampled places, are compared, and confirmed by their edit
+    distance: a pair that differs in a tenth, spread over the text, is found in
+    nearly all cases.  Null and empty texts and rows
     with a null id are linked with nothing.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -144,7 +207,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     same = usable.groupBy(F.sha2("text", 256).alias("text_key")).agg(F.min("id").alias("node"))
     bands = F.array(*(F.xxhash64(F.lit(i), *(F.substring("fingerprint", int(p) + 1, 1) for p in places))
                       for i, places in enumerate(_BANDS)))
-    members = usable.join(same.select(F.col("node").alias("id")).distinct(), "id").select(F.explode(bands).alias("key"), "id").distinct()
+    chosen = usable.join(same.select(F.col("node").alias("id")).distinct(), "id")
+    members = stash(chosen.select(F.explode(bands).alias("key"), "id").unionByName(
+        chosen.select("id", "text").mapInArrow(_stretch_rows, "key long, id long")).distinct(), "members")
     texts = usable.select("id", "text").dropDuplicates(["id"])
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -152,7 +217,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         most = f"cast(greatest(length(ta), length(tb)) * {100 - percent} / 100 as int)"
         return both.where(f"abs(length(ta) - length(tb)) <= {most} and levenshtein(ta, tb) <= {most}")
 
-    components = cluster_buckets(members, confirm)
+    def describe(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id").select("id", "text").mapInArrow(_described, "id long, about binary")
+
+    def may_link(key: int, theirs: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """An edit changes at most three runs of three characters into others."""
+        most = np.maximum(theirs[:, 0], own[0]) * (100 - percent) // 100
+        return (abs(theirs[:, 0] - own[0]) <= most) & (abs(theirs[:, 1:] - own[1:]).sum(axis=1) <= 6 * most)
+
+    components = cluster_buckets(members, confirm, describe, may_link)
     classes = same.join(components, "node", "left").select("text_key", F.coalesce("component", "node").alias("class_id"))
     keyed = marked.withColumn("text_key", F.when(F.col("id").isNotNull(), F.sha2("text", 256)))
     return keyed.join(classes, "text_key", "left").select(

@@ -214,6 +214,29 @@ def test_fingerprints(spark):
     assert got == {5: 2, 2: 2, 7: 7, 9: 2, 1: 1, 3: 3, None: None}
 
 
+def _edited(r, text, edits):
+    """``text`` with so many single characters replaced, removed or inserted, spread over it."""
+    out = list(text)
+    for i in r.sample(range(len(text)), edits):
+        out[i] = r.choice([r.choice("abcdefgh "), "", out[i] + r.choice("abcdefgh ")])
+    return "".join(out)
+
+
+def test_similar_texts_with_edits_all_over(spark):
+    """Every pair is within the distance by how it was made; the texts of different pairs are unrelated."""
+    r = random.Random(2)
+    texts = []
+    for length in (300, 3000, 6000):
+        for percent in (1, 3, 5, 7, 9, 10):
+            for _ in range(3):
+                text = "".join(r.choice("abcdefgh ") for _ in range(length))
+                texts += [text, _edited(r, text, int(length * percent / 100))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in edit_fingerprints.similar_texts(docs).collect()}
+    assert all(got[i] in (i, i - i % 2) for i in got)
+    assert sum(got[i] == i - 1 for i in range(1, len(texts), 2)) >= 0.98 * len(texts) / 2
+
+
 def test_shards_are_even_and_stable(spark, odd_docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_table(names, 10_007), sharding.slot_table(names[:-1], 10_007)
