@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 BLOCK = 8192
 QUERIES = 2048
 #: How deep the lists are read before each look at the bounds, as shares of their length.
-DEPTHS = (1 / 16, 1 / 4, 1 / 2, 3 / 4)
+DEPTHS = (1 / 16, 1 / 4, 1 / 2, 3 / 4, 9 / 10, 1)
 #: Share of a block's vectors whose scores are worked out, at most, before reading has come to the end.
 FEW = 1 / 16
 
@@ -43,7 +43,8 @@ def highest(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[
     up, down = np.maximum(queries, 0).T, np.minimum(queries, 0).T
     waiting = np.arange(len(queries))
     found: dict[int, np.ndarray] = {}
-    for depth in DEPTHS if n > 4 * k else ():
+    k = min(k, n)
+    for depth in DEPTHS if n > 4 * k else DEPTHS[-1:]:
         read = max(1, int(depth * n))
         from_top, from_bottom = rank >= n - read, rank < read
         most = (np.where(from_top, vectors, ordered[n - read]) @ up[:, waiting]
@@ -52,17 +53,13 @@ def highest(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[
                  + np.where(from_bottom, vectors, ordered[-1]) @ down[:, waiting])
         bar = np.partition(least, n - k, axis=0)[n - k]
         able = most >= bar
-        done = able.sum(axis=0) <= max(k, FEW * n)
+        done = (able.sum(axis=0) <= max(k, FEW * n)) | (read == n)
         found.update((int(q), np.flatnonzero(able[:, i])) for i, q in enumerate(waiting) if done[i])
         waiting = waiting[~done]
         if not len(waiting):
             break
-    rest = dict(zip(waiting.tolist(), (vectors @ queries[waiting].T).T)) if len(waiting) else {}
     for q in range(len(queries)):
-        if q in rest:
-            yield np.arange(n), rest[q].astype(np.int64)
-        else:
-            yield found[q], (vectors[found[q]] @ queries[q]).astype(np.int64)
+        yield found[q], (vectors[found[q]] @ queries[q]).astype(np.int64)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -103,6 +103,14 @@ def test_bounds_of_a_large_block_lose_nothing():
         assert scores.tolist() == (vectors[rows] @ query).tolist()
 
 
+def test_reading_stops_before_all_scores_are_worked_out():
+    r = np.random.default_rng(3)
+    vectors = (r.normal(size=(2000, 64)) * 128).astype(int)
+    for query, (rows, scores) in zip(vectors[:20], top_vectors.highest(vectors, vectors[:20], 11)):
+        assert len(rows) <= 2000 / 16
+        assert np.sort(scores)[-11:].tolist() == np.sort(vectors @ query)[-11:].tolist()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoders_equal_the_library(spark, sf0001, name):
     path = tokens.tokenizer_path(name)
