@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import bpe_automaton, language, near_duplicates, packing, quality, sharding, token_store, top_vectors
+from tagtide.llm import (bpe_automaton, filter_audit, language, near_duplicates, packing, quality, sharding, simhash,
+                         token_store, top_vectors)
 from tagtide.session import table_path
 
 #: Score from which a document counts as good.
@@ -67,3 +68,13 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source of documents, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those that differ in four bits or fewer."""
+    return simhash.similar_fingerprints(_table(spark, folder, "documents"))

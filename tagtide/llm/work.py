@@ -1,11 +1,15 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and joins on keys that can be very common."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagtide.session import new_work_dir
 
+#: A key is common if more than one in so many rows has it; so there are fewer common keys than this.
+COMMON = 1000
+
 
 def stash(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to a new folder under the shared root and read it back.
@@ -17,3 +21,18 @@ def stash(frame: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def join_common(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` to ``table`` on one column, whatever share of the rows has the same key.
+
+    ``table`` has one row for each key, with a column ``n``: about how many of the
+    ``rows`` have it.  Entries of common keys are broadcast, so their rows stay
+    where they are; only the others are shuffled.  ``n`` isn't returned.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * COMMON > total
+    often = F.broadcast(table.where(common).drop("n"))
+    seldom = rows.where(F.col(key).isNotNull()).join(often.select(key), key, "left_anti").join(
+        table.where(~common).drop("n"), key, "left")
+    return rows.join(often, key).unionByName(seldom).unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
