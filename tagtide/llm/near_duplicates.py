@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.components import cluster_buckets
 from tagtide.llm.shingles import mix, shingle_sets
-from tagtide.llm.work import stash
+from tagtide.llm.work import broadcast_small, join_common, stash
 
 REGISTERS = 256
 MANTISSA_BITS = 10
@@ -36,8 +36,6 @@ BAND = 6
 BANDS = REGISTERS // BAND
 #: Bytes kept of each shingle hash in a stored set: two sets share a hash by chance once in ten million pairs.
 STORED = 5
-#: Largest number of ids or keys sent to every executor, 16 bytes each; beyond it the join is shuffled.
-BROADCAST_ROWS = 1_000_000
 
 _SKETCH = pa.schema({"id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.int64(), "bands": pa.list_(pa.int64())})
 _WHOLE = pa.schema({"id": pa.int64(), "bands": pa.list_(pa.int64()), "registers": pa.binary(), "hashes": pa.binary()})
@@ -148,11 +146,6 @@ def _confirm(percent: int):
     return run
 
 
-def _small(frame: DataFrame) -> DataFrame:
-    """``frame`` with a broadcast hint if its rows, counted, are few enough."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % alike.
@@ -173,10 +166,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = full.select(F.explode("bands").alias("key"), "set_key", "id")
     shared = stash(banded.groupBy("key").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi"))
                    .where("lo < hi").select("key"), "buckets")
-    members = stash(banded.join(_small(shared), "key").groupBy("key", "set_key").agg(F.min("id").alias("id"))
+    members = stash(banded.join(broadcast_small(shared), "key").groupBy("key", "set_key").agg(F.min("id").alias("id"))
                     .select("key", "id"), "members")
     wanted = stash(members.select("id").distinct(), "candidates")
-    sets = stash(texts.join(_small(wanted), "id").select("id", "text").mapInArrow(
+    sets = stash(texts.join(broadcast_small(wanted), "id").select("id", "text").mapInArrow(
         _of_texts(width, _whole, (None, None, None), _WHOLE),
         "id long, bands array<long>, registers binary, hashes binary")
         .where("hashes is not null").dropDuplicates(["id"]), "sets")
@@ -190,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def describe(ids: DataFrame) -> DataFrame:
         """Bands, size of the set, and how much another document in ``ids`` has too, by part of the hash range."""
-        own = stash(sets.join(_small(ids), "id").select("id", "bands", "hashes"), "unsettled-sets")
+        own = stash(sets.join(broadcast_small(ids), "id").select("id", "bands", "hashes"), "unsettled-sets")
         alone = own.select("id", "hashes").mapInArrow(_exploded, "id long, hash long").groupBy("hash").agg(
             F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(
             F.collect_list("hash").alias("alone"))
@@ -206,10 +199,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     components = cluster_buckets(members, confirm, describe, may_link)
 
-    classes = full.groupBy("set_key").agg(F.min("id").alias("node"))
-    classes = classes.join(components, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"))
+    classes = full.groupBy("set_key").agg(F.min("id").alias("node"), F.count("*").alias("n"))
+    classes = stash(classes.join(components, "node", "left").select(
+        "set_key", "n", F.coalesce("component", "node").alias("component_id")), "classes")
     keyed = sketch.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("set_key")).alias("set_key"))
-    return keyed.join(classes, "set_key", "left").select(
+    return join_common(keyed, classes, "set_key").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.boosting import Trees, fit
@@ -54,22 +54,37 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return stash(texts.mapInArrow(_statistics_of, "id long, stats array<double>"), "statistics")
 
 
-def fit_quality(stats: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Trees:
-    """Fit the trees on labelled documents.
+def sample_labels(labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """About ``most`` of the labelled documents, picked by a hash of their id.
 
-    ``labels`` has ``id`` and ``label`` (0 or 1; other values and nulls are left
-    out).  About ``most`` labelled documents, picked by a hash of their id, come
-    to the driver as rows of statistics.
+    ``labels`` has ``id`` and ``label`` (0 or 1; other values and nulls are left out).
     """
     labels = labels.where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     share = min(1.0, most / max(1, labels.count()))
-    picked = labels.where((F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)))
-    rows = stats.join(picked, "id").select("id", "label", "stats").dropDuplicates(["id"]).toArrow().sort_by("id")
+    return labels.where((F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+
+
+def fit_quality(stats: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Trees:
+    """Fit the trees on a sample of the labelled documents, whose statistics come to the driver.
+
+    Of rows with the same id one is used.  Without any labelled document, every text scores 0.5.
+    """
+    rows = stats.join(sample_labels(labels, most), "id").groupBy("id", "label").agg(F.min("stats").alias("stats"))
+    rows = rows.toArrow().sort_by("id")
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+        return fit(np.zeros((0, 1)), np.zeros(0))
     return fit(np.array(rows["stats"].to_pylist()), rows["label"].to_numpy().astype(float))
 
 
+def text_score(text: Column, model: Trees) -> Column:
+    """The score of a text, for use in a filter: no row has to be found again by its id."""
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        rows = [statistics(*x) for x in texts_and_words(texts)]
+        return pa.array(model.score(np.array(rows)) if rows else [], pa.float64())
+    return score(text)
+
+
 def score_quality(stats: DataFrame, model: Trees) -> DataFrame:
     """``id`` and ``score`` (0 to 1) for every row of ``stats``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtide.session import new_work_dir
 
+#: Largest number of ids or keys sent to every executor, 16 bytes each; beyond it the join is shuffled.
+BROADCAST_ROWS = 1_000_000
 #: A key is common if more than one in so many rows has it; so there are fewer common keys than this.
 COMMON = 1000
 
@@ -23,6 +25,11 @@ def stash(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_small(frame: DataFrame) -> DataFrame:
+    """``frame`` with a broadcast hint if its rows, counted, are few enough."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def join_common(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join of ``rows`` to ``table`` on one column, whatever share of the rows has the same key.
 

@@ -45,3 +45,12 @@ def test_each_row_is_judged_by_its_own_text(spark, sf001):
             more = more.withColumn("text", F.when(F.col("text") == bad, "1234 5678").otherwise(F.col("text")))
         got = stage(spark, table.unionByName(more), sf001)
         assert _kept(got.where("doc_id is null or doc_id < 0")) == want
+
+
+def test_extra_columns_keep_their_names_and_values(spark, sf0001):
+    docs = spark.read.parquet(table_path(sf0001, "documents"))
+    wide = docs.withColumns({"row": F.lit("mine"), "stage_row": F.col("doc_id"), "id": F.lit(None).cast("string"), "a.b": F.lit(1)})
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        got = stage(spark, wide, sf0001)
+        assert got.columns == wide.columns and got.where("`row` = 'mine' and stage_row = doc_id").count() == got.count() > 0
+        assert _kept(got) == _kept(stage(spark, docs, sf0001))
