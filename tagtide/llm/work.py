@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagtide.session import new_work_dir
 
+#: Rows that a Python worker is handed at a time while a table is written: with whole texts, more would fill its memory.
+BATCH_ROWS = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Largest number of ids or keys sent to every executor, 16 bytes each; beyond it the join is shuffled.
 BROADCAST_ROWS = 1_000_000
 #: A key is common if more than one in so many rows has it; so there are fewer common keys than this.
@@ -21,7 +24,12 @@ def stash(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_work_dir(spark, label)
-    frame.write.parquet(path)
+    usual = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(BATCH_ROWS))
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, usual)
     return spark.read.schema(frame.schema).parquet(path)
 
 
