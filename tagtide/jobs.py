@@ -3,7 +3,7 @@
 The folder holds the inputs as ``<name>.parquet``: ``telemetry_messages``
 (raw broker messages), ``tag_entries`` (raw tag dimension), ``schema_docs``
 (output schema documents), ``device_readings`` (readings to publish),
-``publish_log`` (what publishers sent), ``status_docs`` (schemaless gateway
+``envelope_manifests`` (readings announced), ``publish_log`` (what publishers sent), ``status_docs`` (schemaless gateway
 status) and ``events``.  Jobs that write
 tables do so under a fresh folder in the session's shared checkpoint folder
 and return what they wrote, read back.
@@ -26,6 +26,7 @@ from tagtide.plans import ingest, publish, reports
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages, spread
 from tagtide.sources.tables import existing_schema
+from tagtide.streaming.announced import account_for_envelopes, start_announced_stream
 from tagtide.streaming.ingest import run_ingest_stream
 from tagtide.streaming.latest import start_latest_values_stream
 from tagtide.streaming.publish import run_publish_stream
@@ -249,6 +250,16 @@ def publish_readings_stream_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("message_id").cast("bigint").alias("envelope_id"), "payload")
 
 
+def publish_announced_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """device_readings and envelope_manifests read as streams; what was published and held of each envelope."""
+    source = table_path(folder, "device_readings")
+    work = new_work_dir(spark, "publish-announced")
+    query, publisher = start_announced_stream(spark, source, table_path(folder, "envelope_manifests"),
+                                              spark.read.parquet(source).schema, f"{work}/publisher", f"{work}/messages")
+    query.awaitTermination()
+    return account_for_envelopes(spark, _table(spark, folder, "envelope_manifests"), publisher)
+
+
 #: Attributes that the original producer sends with every message.
 PRODUCER_ATTRIBUTES = {"key1": "v1"}
 

@@ -11,11 +11,14 @@ inferred.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagtide.sources.tables import existing_schema, read_table, write_commit
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("data", T.BinaryType()),
@@ -76,6 +79,8 @@ def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Inputs that have enough partitions, are larger than ``SPREAD_BYTES`` or are
     themselves worked out by a shuffle are left as they are.
     """
+    if frame.isStreaming:
+        return frame
     plan = frame._jdf.queryExecution().optimizedPlan()
     if re.search(r"\b(Aggregate|Join|Window|Sort|Repartition\w*)\b", plan.toString()):
         return frame
@@ -148,3 +153,18 @@ def publish_messages(messages: DataFrame, path: str, mode: str = "append") -> No
     folder sees each published batch once.
     """
     as_message_rows(messages).write.mode(mode).parquet(path)
+
+
+def publish_once(messages: DataFrame, path: str, publication: str) -> None:
+    """Write the messages of one publication that no earlier attempt at it has written.
+
+    A publication is broken off and run again under the same name.  Files once written are
+    never replaced, as a stream may have read them; their message ids are left out.  Message
+    ids are never null and occur once in a publication.
+    """
+    spark, written = messages.sparkSession, f"{path.rstrip('/')}/{publication}-part-*"
+    if existing_schema(spark, written) is not None:
+        messages = messages.join(read_table(spark, written).select("message_id"), "message_id", "left_anti")
+        if messages.isEmpty():
+            return
+    write_commit(as_message_rows(messages), path, f"{publication}-part-{uuid.uuid4().hex[:12]}")

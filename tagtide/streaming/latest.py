@@ -2,8 +2,9 @@
 
 Each micro-batch merges its readings with the newest version of the table and
 writes the result as a version of its own, then notes that version in a log.
-Readers take the newest version in the log, so they never see one half written,
-and a micro-batch that is run again starts from the version before it.  A version
+Readers take the newest version in the log, so they never see one half written.
+Versions are numbered by the log, not by the stream: a new checkpoint goes on from
+what is there, and merging a micro-batch again changes nothing.  A version
 has one row per tag, however many messages have passed.  Older versions are
 kept; whoever runs the stream may remove them.
 """
@@ -29,11 +30,10 @@ class LatestValues:
         self.path = path.rstrip("/")
         self.dimension = dimension
 
-    def _newest(self, spark: SparkSession, before: int | None = None) -> int | None:
+    def _newest(self, spark: SparkSession) -> int | None:
         if existing_schema(spark, f"{self.path}/log") is None:
             return None
-        log = read_table(spark, f"{self.path}/log")
-        return log.where(F.col("version") < before if before is not None else F.lit(True)).agg(F.max("version")).first()[0]
+        return read_table(spark, f"{self.path}/log").agg(F.max("version")).first()[0]
 
     def _version(self, spark: SparkSession, version: int | None) -> DataFrame:
         if version is None:
@@ -48,12 +48,14 @@ class LatestValues:
         """
         spark = batch.sparkSession
         facts = route_messages(batch, self.dimension).where(F.col("target") == FACT_TABLE)
-        rows = self._version(spark, self._newest(spark, batch_id)).unionByName(
+        newest = self._newest(spark)
+        rows = self._version(spark, newest).unionByName(
             facts.select("tag_name", "payload_timestamp", "value", F.col("quality").cast("int")))
         latest = rows.groupBy("tag_name").agg(F.max(F.struct("payload_timestamp", "value", "quality")).alias("r"))
-        write_commit(latest.select("tag_name", "r.*"), f"{self.path}/values", f"{batch_id:012d}", replace=True)
-        done = spark.range(1).select(F.lit(batch_id).cast("long").alias("version"))
-        write_commit(done, f"{self.path}/log", f"{batch_id:012d}", replace=True)
+        version = 0 if newest is None else newest + 1
+        write_commit(latest.select("tag_name", "r.*"), f"{self.path}/values", f"{version:012d}", replace=True)
+        done = spark.range(1).select(F.lit(version).cast("long").alias("version"))
+        write_commit(done, f"{self.path}/log", f"{version:012d}", replace=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per tag: its ids, alarm flag, and latest value, quality and reading time."""

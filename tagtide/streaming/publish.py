@@ -9,11 +9,11 @@ never sends an envelope from a single micro-batch:
 2. an envelope is *sealed* when the input is exhausted or, if the caller
    accepts that a reading arriving later than that is held back, once no
    reading for it has arrived for ``quiet_batches`` micro-batches;
-3. sealed envelopes that were never published are packed (one hash
-   aggregation on the envelope key) and written as one message each, and
-   their ids are logged.  A round that was interrupted before its log entry is
-   run again under the same name and rewrites its own messages; finished rounds
-   are never touched, and a round with nothing to send writes nothing.
+3. the ids of sealed envelopes that were never published are logged as a
+   round; then they are packed (one hash aggregation on the envelope key) and
+   written as one message each.  A round that was interrupted is taken up from
+   its log entry and writes only the messages that are still missing, so a stream
+   reading them sees each once.  A round with nothing to send writes nothing.
 
 An envelope goes out once.  Readings that arrive after that are held back, and
 ``late_readings`` returns them.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.plans.publish import envelopes_as_messages
-from tagtide.sources.messages import as_message_rows, stream_path
+from tagtide.sources.messages import publish_once, stream_path
 from tagtide.sources.tables import existing_schema, read_table, write_commit
 
 STAGED_BATCH = "staged_batch"
@@ -40,27 +40,26 @@ def publish_sealed(spark: SparkSession, staging: str, out: str, log: str, seal_r
     """Publish every sealed, unpublished envelope found in ``staging``.
 
     With ``quiet_batches`` None every staged envelope counts as sealed (the
-    input is exhausted).
+    input is exhausted).  A round already in the log publishes what it was to publish.
     """
     if existing_schema(spark, staging) is None:
         return
     staged = read_table(spark, staging)
-    newest = staged.agg(F.max(STAGED_BATCH)).first()[0]
-    last = staged.groupBy(envelope_key).agg(F.max(STAGED_BATCH).alias("_last"))
-    if quiet_batches is not None:
-        last = last.filter(F.col("_last") <= F.lit(newest - quiet_batches))
-    todo = last.select(envelope_key)
-    if existing_schema(spark, log) is not None:
-        earlier = read_table(spark, log).filter(F.col(SEAL_ROUND) != seal_round).select(envelope_key)
-        todo = todo.join(earlier, envelope_key, "left_anti")
-    if todo.isEmpty():
-        return
-    readings = staged.join(todo, envelope_key, "left_semi").drop(STAGED_BATCH)
-    messages = envelopes_as_messages(readings, envelope_key, attributes)
-    # messages first, then the log: a round interrupted in between is simply run again
-    write_commit(as_message_rows(messages), out, seal_round, replace=True)
-    entries = todo.withColumns({SEAL_ROUND: F.lit(seal_round), SEALED_THROUGH: F.lit(newest).cast("long")})
-    write_commit(entries, log, seal_round, replace=True)
+    if existing_schema(spark, f"{log}/{seal_round}") is None:
+        newest = staged.agg(F.max(STAGED_BATCH)).first()[0]
+        last = staged.groupBy(envelope_key).agg(F.max(STAGED_BATCH).alias("_last"))
+        if quiet_batches is not None:
+            last = last.filter(F.col("_last") <= F.lit(newest - quiet_batches))
+        todo = last.select(envelope_key)
+        if existing_schema(spark, log) is not None:
+            todo = todo.join(read_table(spark, log).select(envelope_key), envelope_key, "left_anti")
+        if todo.isEmpty():
+            return
+        entries = todo.withColumns({SEAL_ROUND: F.lit(seal_round), SEALED_THROUGH: F.lit(newest).cast("long")})
+        write_commit(entries, log, seal_round)
+    entries = read_table(spark, f"{log}/{seal_round}").select(envelope_key, SEALED_THROUGH)
+    readings = staged.join(entries, envelope_key).where(F.col(STAGED_BATCH) <= F.col(SEALED_THROUGH))
+    publish_once(envelopes_as_messages(readings.drop(STAGED_BATCH, SEALED_THROUGH), envelope_key, attributes), out, seal_round)
 
 
 def late_readings(spark: SparkSession, work: str, envelope_key: str = "envelope_id") -> DataFrame:
@@ -92,13 +91,14 @@ class StagingPublisher:
     def flush(self, spark: SparkSession) -> None:
         """Publish everything still staged: call once the input is exhausted.
 
-        The round is numbered by the flushes in the log, so an interrupted one keeps its number.
+        The last flush in the log is run again first, in case it was interrupted.
         """
         done = 0
         if existing_schema(spark, self.log) is not None:
             rounds = read_table(spark, self.log).where(F.col(SEAL_ROUND).startswith("flush-"))
             done = rounds.select(SEAL_ROUND).distinct().count()
-        publish_sealed(spark, self.staging, self.out, self.log, f"flush-{done:06d}", None, attributes=self.attributes)
+        for flush in range(max(0, done - 1), done + 1):
+            publish_sealed(spark, self.staging, self.out, self.log, f"flush-{flush:06d}", None, attributes=self.attributes)
 
 
 def start_publish_stream(spark: SparkSession, source: str, schema, work: str, out: str,

@@ -70,6 +70,11 @@ def test_latest_values_in_any_order_and_after_a_repeated_batch(spark, sf0001, fa
     assert {r.tag_name: tuple(r)[1:] for r in table.read(spark).collect()} == expected
     table(rows, 2)  # the last micro-batch once more
     assert {r.tag_name: tuple(r)[1:] for r in table.read(spark).collect()} == expected
+    # a new checkpoint on the same table, and only a few messages: every tag keeps its newest value
+    rows.limit(5).write.parquet(f"{work}/more")
+    query, table = start_latest_values_stream(spark, f"{work}/more", entries, f"{work}/values", f"{work}/new-checkpoint")
+    query.awaitTermination()
+    assert {r.tag_name: tuple(r)[1:] for r in table.read(spark).collect()} == expected
 
 
 def test_publish_log_statuses(spark):
