@@ -40,12 +40,18 @@ from tagtide.operators.envelope import judge, unnest
 from tagtide.operators.schema_docs import conform_to_schema, resolve_output_schemas
 from tagtide.session import shared_root
 from tagtide.sources.catalog import name_table, refresh_tables
-from tagtide.sources.tables import prepare_tables, read_table, write_commit
+from tagtide.sources.snapshots import Snapshot, record, start_log
+from tagtide.sources.tables import prepare_tables, write_commit
 
 FACT_TABLE = "fact_main"
 ERROR_TABLE = "error_cache"
 INVALID_TABLE = "invalid_schema"
 OUTPUT_TABLES = (FACT_TABLE, ERROR_TABLE, INVALID_TABLE)
+#: Readings that miss the dimension, as received: error_cache shows a value out of range as null.
+MISSED_TABLE = "missed_readings"
+MISSED_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("message_id", T.StringType()), ("position", T.IntegerType()), ("tag_name", T.StringType()),
+    ("q", T.IntegerType()), ("v", T.DoubleType()), ("ts", T.StringType()))])
 
 # Reason texts written to the output tables.
 REASON_BAD_TIME = "Invalid timestamp"
@@ -111,7 +117,7 @@ def route(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "message_id", *carry, "is_reading", "position", "tag_name", "payload", "v", "q",
         (F.col("tag_id").isNotNull() & F.col("asset_id").isNotNull()).alias("_hit"),
         "tag_id", "asset_id", "alarm",
-        parse_reading_time(F.col("ts")).alias("payload_timestamp"),
+        parse_reading_time(F.col("ts")).alias("payload_timestamp"), "ts",
         F.col("v").try_cast(VALUE_TYPE).alias("value"),
     )
     reason = (F.when(~F.col("is_reading"), F.lit(REASON_INVALID_PAYLOAD))
@@ -128,6 +134,7 @@ def route(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "tag_name", "value",
         F.col("q").cast(VALUE_TYPE).alias("quality"),
         "payload_timestamp", "payload",
+        F.when(F.col("is_reading") & ~F.col("_hit"), F.struct("q", "v", "ts")).alias("received"),
     )
     target = (F.when(~F.col("is_reading"), F.lit(INVALID_TABLE))
               .when(F.col("reason") == "", F.lit(FACT_TABLE))
@@ -162,16 +169,24 @@ def table_rows(routed: DataFrame, instant: dt.datetime) -> dict[str, DataFrame]:
     }
 
 
+def missed_rows(routed: DataFrame) -> DataFrame:
+    """The readings that missed the dimension, as received."""
+    missed = routed.where(F.col("reason") == REASON_NOT_FOUND).select("message_id", "position", "tag_name", "received.*")
+    return missed.select(*(F.col(f.name).cast(f.dataType) for f in MISSED_SCHEMA))
+
+
 @dataclass
 class IngestTargets:
-    """Where the three output tables live and the schemas they are written with."""
+    """Where the three output tables live, the schemas they are written with, and the log that makes runs visible."""
 
     paths: dict[str, str]
     schemas: dict[str, T.StructType]
+    log: str
 
     @classmethod
     def under(cls, root: str, schemas: dict[str, T.StructType]) -> "IngestTargets":
-        return cls({name: f"{root.rstrip('/')}/{name}" for name in OUTPUT_TABLES}, schemas)
+        root = root.rstrip("/")
+        return cls({name: f"{root}/{name}" for name in (*OUTPUT_TABLES, MISSED_TABLE)}, schemas, f"{root}/visible_commits")
 
     def prepare(self, spark: SparkSession, create: bool = True) -> list[str]:
         """Check existing tables against the schemas and create absent ones.
@@ -179,14 +194,23 @@ class IngestTargets:
         With ``create`` false absent tables are only reported: a run that
         writes a commit to every table creates them with that write.
         """
-        return prepare_tables(spark, {n: (self.paths[n], self.schemas[n]) for n in OUTPUT_TABLES}, create)
+        absent = prepare_tables(spark, {n: (self.paths[n], self.schemas[n]) for n in OUTPUT_TABLES}, create)
+        start_log(spark, self.log, self.paths)
+        return absent
 
     def write(self, routed: DataFrame, instant: dt.datetime, commit: str, replace: bool = False) -> None:
+        """Write a run's rows to every table, then make them visible in all at once."""
         for name, rows in table_rows(routed, instant).items():
             write_commit(conform_to_schema(rows, self.schemas[name]), self.paths[name], commit, replace)
+        write_commit(missed_rows(routed), self.paths[MISSED_TABLE], commit, replace)
+        record(routed.sparkSession, self.log, commit, [(name, commit) for name in self.paths])
+
+    def state(self, spark: SparkSession) -> Snapshot:
+        """The tables as they are now: reads from one state agree with each other, whatever is written meanwhile."""
+        return Snapshot(spark, self.log, self.paths)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.paths[name], self.schemas[name])
+        return self.state(spark).read(name, self.schemas[name])
 
     def name_in(self, spark: SparkSession, database: str) -> None:
         """Make the tables known to the catalog as ``database.fact_main`` and so on, with their latest rows."""
@@ -260,13 +284,14 @@ def count_rows_by_reason(spark: SparkSession, targets: IngestTargets) -> DataFra
     Only the reason columns are scanned (column pruning); fact_main's reason
     is the empty string.
     """
-    fact = targets.read(spark, FACT_TABLE).select(F.lit(FACT_TABLE).alias("target_table"),
+    state = targets.state(spark)
+    fact = state.read(FACT_TABLE, targets.schemas[FACT_TABLE]).select(F.lit(FACT_TABLE).alias("target_table"),
                                                    F.lit("").alias("reason"))
     err_reason = targets.schemas[ERROR_TABLE].fields[1].name
-    errors = targets.read(spark, ERROR_TABLE).select(F.lit(ERROR_TABLE).alias("target_table"),
+    errors = state.read(ERROR_TABLE, targets.schemas[ERROR_TABLE]).select(F.lit(ERROR_TABLE).alias("target_table"),
                                                       F.col(f"`{err_reason}`").cast("string").alias("reason"))
     bad_reason = targets.schemas[INVALID_TABLE].fields[2].name
-    invalid = targets.read(spark, INVALID_TABLE).select(F.lit(INVALID_TABLE).alias("target_table"),
+    invalid = state.read(INVALID_TABLE, targets.schemas[INVALID_TABLE]).select(F.lit(INVALID_TABLE).alias("target_table"),
                                                          F.col(f"`{bad_reason}`").cast("string").alias("reason"))
     return (fact.unionByName(errors).unionByName(invalid)
             .groupBy("target_table", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
