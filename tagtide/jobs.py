@@ -20,6 +20,7 @@ from tagtide.functions.timestamps import format_wire_time, parse_reading_time
 from tagtide.operators.dimension import LEGACY_ALARM_KEY, load_tag_dimension
 from tagtide.operators.enrich import enrich_readings
 from tagtide.operators.envelope import decode_envelopes, explode_readings, validate_payloads
+from tagtide.operators.jsondocs import profile_json, rebuild_json
 from tagtide.operators.jsontree import flatten_json
 from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
 from tagtide.plans import ingest, publish, reports
@@ -293,6 +294,15 @@ def flatten_event_props_job(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_json(spark, _rows(spark, folder, "events"), "event_id", "props")
 
 
+def rebuild_status_docs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gateway status document, put together from its leaf rows."""
+    return rebuild_json(flatten_json_job(spark, folder), "doc_id")
+
+
+def profile_status_docs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths of all status documents: which types occur there, and how often."""
+    return profile_json(flatten_json_job(spark, folder), "doc_id")
+
 
 
 # --- independent SQL statements of what some jobs return ---------------------
