@@ -53,3 +53,11 @@ class Snapshot:
             return read_table(self.spark, self.paths[name], schema)
         own = [f"{self.paths[name]}/{folder}" for table, folder in self.folders if table == name and (only is None or folder in only)]
         return self.spark.read.schema(schema).parquet(*own) if own else self.spark.createDataFrame([], schema)
+
+
+def replaced_folders(spark: SparkSession, log: str, paths: dict[str, str]) -> list[str]:
+    """Folders whose rows have been written anew.  They can be removed once no reader that began before is left."""
+    if existing_schema(spark, log) is None:
+        return []
+    gone = read_table(spark, log).where("not added").select("table", "folder").distinct().collect()
+    return sorted(f"{paths[r.table].rstrip('/')}/{r.folder}" for r in gone if r.table in paths)
