@@ -24,6 +24,7 @@ from tagtide.operators.jsondocs import profile_json, rebuild_json
 from tagtide.operators.jsontree import flatten_json
 from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
 from tagtide.plans import ingest, publish, reports
+from tagtide.plans.distribution import DailySummaries
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages, spread
 from tagtide.sources.tables import existing_schema
@@ -31,6 +32,7 @@ from tagtide.streaming.announced import account_for_envelopes, start_announced_s
 from tagtide.streaming.ingest import run_ingest_stream
 from tagtide.streaming.latest import start_latest_values_stream
 from tagtide.streaming.publish import run_publish_stream
+from tagtide.streaming.redelivery import start_redelivery_stream
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -162,6 +164,39 @@ def missed_tag_worklist_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.missed_tag_worklist(_messages(spark, folder), dimension)
 
 
+def suggest_misspelt_tags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag name that readings miss on: the registered tags at most one edit away."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return reports.suggest_misspelt_tags(_messages(spark, folder), dimension)
+
+
+def tag_reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered tag: first and last reading, and the longest gap between readings."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    return reports.tag_reporting_gaps(_messages(spark, folder), dimension)
+
+
+#: The days, both included, that ``tag_value_distribution_job`` reports on.
+DISTRIBUTION_DAYS = dt.date(2026, 5, 5), dt.date(2026, 5, 9)
+
+
+def tag_value_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and outer percentiles of every tag over some days, from daily summaries."""
+    dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
+    facts = ingest.route_messages(_messages(spark, folder), dimension).where(F.col("target") == ingest.FACT_TABLE)
+    summaries = DailySummaries(new_work_dir(spark, "summaries"))
+    summaries.add(facts, "all")
+    return summaries.between(spark, *DISTRIBUTION_DAYS, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
+def redelivery_report_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and hour: messages delivered more than once, after the stream has been read to its end."""
+    work = new_work_dir(spark, "redelivery")
+    query, report = start_redelivery_stream(spark, table_path(folder, "telemetry_messages"), f"{work}/report", f"{work}/checkpoint")
+    query.awaitTermination()
+    return report.read(spark)
+
+
 def latest_tag_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current value of every known tag, after the message stream has been read to its end."""
     work = new_work_dir(spark, "latest-values")

@@ -109,3 +109,63 @@ def missed_tag_worklist(messages: DataFrame, dimension: TagDimension) -> DataFra
         likely, "plain", "left").select(
         "tag_name", "n_readings", "n_gateways", "first_published", "last_published",
         F.coalesce("has_entry", F.lit(False)).alias("has_entry"), "likely_tag")
+
+
+def _spellings(name):
+    """Hashes of a name and of the name without each of its characters: names one edit apart have one in common."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.char_length(name)), lambda i: F.xxhash64(F.when(i == 0, name).otherwise(
+        F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, F.char_length(name)))))))
+
+
+def suggest_misspelt_tags(messages: DataFrame, dimension: TagDimension) -> DataFrame:
+    """``tag_name, candidate, edits, n_readings``: registered tags that a missed name may be a typing error of.
+
+    Names are compared without white space at their ends and in lower case.  Up to one edit is
+    allowed: a character inserted, deleted or replaced, or two neighbours swapped.  Names meet on
+    a shared spelling (see ``_spellings``), so no name is compared with all tags.
+    """
+    missed = missed_tag_worklist(messages, dimension).select("tag_name", "n_readings", _plain_name(F.col("tag_name")).alias("a"))
+    usable = dimension.frame.where("tag_id is not null and asset_id is not null").select(
+        F.col("tag_name").alias("candidate"), _plain_name(F.col("tag_name")).alias("b"))
+    pairs = missed.withColumn("spelling", F.explode(_spellings(F.col("a")))).join(
+        usable.withColumn("spelling", F.explode(_spellings(F.col("b")))), "spelling").drop("spelling").dropDuplicates(["tag_name", "candidate"])
+
+    a, b = F.col("a"), F.col("b")
+    swapped = F.exists(F.sequence(F.lit(1), F.char_length(a)), lambda i: F.concat(
+        a.substr(F.lit(1), i - 1), a.substr(i + 1, F.lit(1)), a.substr(i, F.lit(1)), a.substr(i + 2, F.char_length(a))) == b)
+    edits = F.when(a == b, 0).when(F.levenshtein(a, b, 1) == 1, 1).when((F.char_length(a) == F.char_length(b)) & swapped, 1)
+    return pairs.select("tag_name", "candidate", edits.alias("edits"), "n_readings").where("edits is not null")
+
+
+DAY_MICROS = 24 * HOUR_MICROS
+
+
+def tag_reporting_gaps(messages: DataFrame, dimension: TagDimension) -> DataFrame:
+    """Per registered tag with both ids: how often and when it reported, and its longest silence.
+
+    Reading times are ordered within a tag's day, and only one row per day along its whole history,
+    so a tag with very many readings doesn't end in one task.  Of equally long gaps the earliest counts.
+    """
+    facts = route_messages(messages, dimension).where(F.col("target") == FACT_TABLE)
+    at = F.unix_micros("payload_timestamp")
+    instants = facts.select("tag_name", F.floor(at / DAY_MICROS).alias("day"), at.alias("at")).distinct()
+
+    def gap(start, end):
+        """Sorts by length, then earliest first."""
+        return F.struct((end - start).alias("length"), (-start).alias("earlier"))
+
+    following = F.lead("at").over(Window.partitionBy("tag_name", "day").orderBy("at"))
+    days = instants.withColumn("next", following).groupBy("tag_name", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.max(F.when(F.col("next").isNotNull(), gap(F.col("at"), F.col("next")))).alias("within"))
+    before = F.lag("last").over(Window.partitionBy("tag_name").orderBy("day"))
+    tags = days.withColumn("before", before).groupBy("tag_name").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("within").alias("within"),
+        F.max(F.when(F.col("before").isNotNull(), gap(F.col("before"), F.col("first")))).alias("between"))
+    longest = F.greatest("within", "between")
+    registered = dimension.frame.where("tag_id is not null and asset_id is not null").select("tag_name", "asset_id")
+    return registered.join(tags.withColumn("gap", longest), "tag_name", "left").select(
+        "tag_name", "asset_id", F.coalesce("n", F.lit(0)).alias("n_instants"),
+        F.timestamp_micros("first").alias("first_reading"), F.timestamp_micros("last").alias("last_reading"),
+        F.timestamp_micros(-F.col("gap.earlier")).alias("gap_start"),
+        F.timestamp_micros(F.col("gap.length") - F.col("gap.earlier")).alias("gap_end"))
