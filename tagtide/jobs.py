@@ -25,6 +25,7 @@ from tagtide.operators.jsontree import flatten_json
 from tagtide.operators.schema_docs import check_documents, describe_columns, resolve_output_schemas
 from tagtide.plans import ingest, publish, reports
 from tagtide.plans.distribution import DailySummaries
+from tagtide.plans.status import status_changes
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_message_table, read_messages, spread
 from tagtide.sources.tables import existing_schema
@@ -339,6 +340,11 @@ def profile_status_docs_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile_json(flatten_json_job(spark, folder), "doc_id")
 
 
+def gateway_status_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in each gateway's status from one document to the next."""
+    return status_changes(spark, _rows(spark, folder, "status_docs"))
+
+
 
 # --- independent SQL statements of what some jobs return ---------------------
 # Standard SQL over the input tables (registered as views under their names),
