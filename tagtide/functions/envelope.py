@@ -39,12 +39,14 @@ ENVELOPE_TYPE = f"map<string,array<{READING_TYPE}>>"
 
 END_MARKER = f"~end-{uuid.uuid4().hex}~"
 _WRAPPED_TYPE = f"array<{RAW_ENVELOPE_TYPE}>"
+#: Takes any value for a tag, as text.
+LOOSE_TYPE = "array<map<string,string>>"
 
 
-def parse_body(payload: Column) -> Column:
+def parse_body(payload: Column, wrapped_type: str = _WRAPPED_TYPE) -> Column:
     """Parse body text into ``array<envelope>``: the body, then the end marker."""
     wrapped = F.concat(F.lit("["), payload, F.lit('\n,{"' + END_MARKER + '":[]}]'))
-    return F.from_json(wrapped, _WRAPPED_TYPE, BODY_JSON_OPTIONS)
+    return F.from_json(wrapped, wrapped_type, BODY_JSON_OPTIONS)
 
 
 def raw_envelope(parsed: Column) -> Column:
@@ -80,20 +82,46 @@ def reading_is_valid(raw: Column) -> Column:
             & (raw["v"].isNull() | _finite(raw["v"])))
 
 
+def _is_one_object(parsed: Column) -> Column:
+    """The parsed body is exactly one object; null or false otherwise."""
+    return ((F.size(parsed) == 2)
+            & (F.map_keys(F.get(parsed, 1)) == F.array(F.lit(END_MARKER)))
+            & raw_envelope(parsed).isNotNull())
+
+
+def _tags_differ(parsed: Column) -> Column:
+    envelope = raw_envelope(parsed)
+    return F.size(F.array_distinct(F.map_keys(envelope))) == F.size(envelope)
+
+
 def body_is_valid(parsed: Column) -> Column:
     """True when the parsed body is exactly one well-formed envelope; never null."""
     envelope = raw_envelope(parsed)
     checks = (
-        (F.size(parsed) == 2)
-        & (F.map_keys(F.get(parsed, 1)) == F.array(F.lit(END_MARKER)))
-        & envelope.isNotNull()
-        & (F.size(F.array_distinct(F.map_keys(envelope))) == F.size(envelope))
+        _is_one_object(parsed)
+        & _tags_differ(parsed)
         & F.forall(F.map_values(envelope),
                    lambda readings: readings.isNotNull() & F.forall(readings, reading_is_valid))
     )
     return F.coalesce(checks, F.lit(False))
 
 
+def rejection_cause(parsed: Column, loose: Column) -> Column:
+    """Why the text of an invalid body was refused: the first cause that applies.
+
+    ``loose`` is the same text parsed as ``LOOSE_TYPE``, which takes any value for a
+    tag: it tells broken syntax from values that are no readings, where the
+    strict parse is null for both.
+    """
+    readings = F.flatten(F.map_values(raw_envelope(parsed)))  # null if any tag's array is
+    all_objects = readings.isNotNull() & F.forall(readings, lambda raw: raw.isNotNull())
+    bad_q = F.exists(readings, lambda raw: raw["q"].isNotNull() & ~_whole_int(raw["q"]))
+    return (F.when(~F.coalesce(_is_one_object(loose), F.lit(False)), "malformed")
+            .when(~_tags_differ(loose), "repeated tag")
+            .when(~F.coalesce(all_objects, F.lit(False)), "not readings")
+            .when(bad_q, "bad q").otherwise("bad v"))
+
+
 def dead_letter_envelope() -> Column:
     """A one-entry envelope holding one null reading: the single record of an invalid body."""
     return F.create_map(F.lit(""), F.array(F.lit(None).cast(RAW_READING_TYPE)))

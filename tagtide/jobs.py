@@ -153,6 +153,11 @@ def reconcile_publish_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reconcile_publish_log(_messages(spark, folder), _table(spark, folder, "publish_log"))
 
 
+def dead_letter_causes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gateway and cause: rejected messages, and the readings lost with them."""
+    return reports.dead_letter_causes(_messages(spark, folder), _table(spark, folder, "publish_log"))
+
+
 def tag_hourly_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per known tag and hour: range, last value and time-weighted mean."""
     dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))

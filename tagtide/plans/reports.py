@@ -15,6 +15,7 @@ from tagtide.operators.dimension import TagDimension
 from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.envelope import judge
 from tagtide.plans.ingest import FACT_TABLE, route_messages
+from tagtide.sources.messages import body_is_utf8
 
 HOUR_MICROS = 3_600_000_000
 
@@ -46,6 +47,31 @@ def reconcile_publish_log(messages: DataFrame, publish_log: DataFrame) -> DataFr
         "announced", F.coalesce("copies", F.lit(0)).alias("copies"), "received", status.alias("status"))
 
 
+def dead_letter_causes(messages: DataFrame, publish_log: DataFrame) -> DataFrame:
+    """Why each gateway's messages were rejected, and how many readings that cost.
+
+    One row per gateway (ordering key, '' when none) and cause, the first that applies:
+    ``no data``, ``not UTF-8``, ``malformed`` (not exactly one JSON object), ``repeated tag``,
+    ``not readings`` (a tag without an array of objects), ``bad q``, ``bad v``.  ``n_rows``
+    counts rows, redeliveries included, and ``n_messages`` distinct ids; ``lost_readings`` is
+    what the publishers' log announced for these, each counted once.
+
+    Only rejected bodies are parsed a second time, to tell their causes apart.
+    """
+    judged = judge(messages, ("data", "ordering_key"))
+    # A generator, as a filter on the flag would be pushed below the first parse and repeat it.
+    rejected = F.when(~F.col("_valid"), F.array(F.struct("payload", "_parsed")))
+    letters = judged.select("message_id", F.coalesce("ordering_key", F.lit("")).alias("gateway"), "data", F.inline(rejected))
+    letters = letters.withColumn("_loose", env.parse_body(F.col("payload"), env.LOOSE_TYPE))
+    cause = (F.when(F.col("data").isNull(), "no data").when(~body_is_utf8(F.col("data")), "not UTF-8")
+             .otherwise(env.rejection_cause(F.col("_parsed"), F.col("_loose"))))
+    by_message = letters.groupBy("message_id", "gateway", cause.alias("cause")).agg(F.count(F.lit(1)).alias("n"))
+    logged = publish_log.groupBy("message_id").agg(F.min("n_readings").alias("announced"))
+    return by_message.join(logged, "message_id", "left").groupBy("gateway", "cause").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum("announced"), F.lit(0)).alias("lost_readings"))
+
+
 def tag_hourly_history(messages: DataFrame, dimension: TagDimension) -> DataFrame:
     """Per known tag and UTC hour with a reading: range, last value and time-weighted mean.
 

@@ -92,6 +92,43 @@ def test_publish_log_statuses(spark):
                    "unlogged": ("", None, 1, 0, "unlogged"), "gone": ("g3", 4, 0, None, "lost")}
 
 
+def test_dead_letter_causes(spark):
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    # deliberately damaged bodies, made up for the test
+    bodies = {
+        "no data": [None], "not UTF-8": [b'{"A\xff":[]}', b"\xc3"],
+        "malformed": [b"", b"null", b"[]", b"5", b'{"A":[{"q":1}]', b"{} {}", b"{},{}", b'{"A"=[]}', b'{"A":[{"q":1},]}',
+                      b'{"A":[{"v":NaN}]}', b'{"A":[],"A":[],}'],
+        "repeated tag": [b'{"A":[],"A":[]}', b'{"A":5,"A":[{"q":"x"}]}'],
+        "not readings": [b'{"A":5}', b'{"A":null}', b'{"A":[null]}', b'{"A":"[{}]"}', b'{"A":[[{"q":1}]]}', b'{"A":[{"q":"x"}],"B":{}}'],
+        "bad q": [b'{"A":[{"q":1.5}]}', b'{"A":[{"v":"x"}],"B":[{"q":[1]}]}', b'{"A":[{"q":3000000000}]}'],
+        "bad v": [b'{"A":[{"q":1,"v":"x"}]}', b'{"A":[{"v":1e999}]}', b'{"A":[{"v":{}}]}'],
+    }
+    for cause, texts in bodies.items():
+        rows = [(str(i), text, now, "g") for i, text in enumerate(texts)]
+        got = reports.dead_letter_causes(spark.createDataFrame([*rows, rows[0], ("fine", b'{"A":[{"q":1}]}', now, "g")], MESSAGE),
+                                         spark.createDataFrame([("0", 3), ("0", 3), ("fine", 9)], "message_id string, n_readings int"))
+        assert [tuple(r) for r in got.collect()] == [("g", cause, len(texts), len(texts) + 1, 3)]
+
+
+def test_dead_letter_causes_add_up(spark, dirty_dir):
+    rows = spark.read.parquet(table_path(dirty_dir, "telemetry_messages")).select("message_id", "ordering_key").collect()
+    invalid = {r.message_id for r in jobs.validate_payloads_job(spark, dirty_dir).collect() if not r.is_valid}
+    announced = {r.message_id: r.n_readings for r in spark.read.parquet(table_path(dirty_dir, "publish_log")).collect()}
+    gateways = {r.message_id: r.ordering_key for r in rows if r.message_id in invalid}
+    want = defaultdict(lambda: [0, 0, 0])
+    for message, gateway in gateways.items():
+        want[gateway][0] += 1
+        want[gateway][2] += announced.get(message, 0)
+    for r in rows:
+        if r.message_id in invalid:
+            want[r.ordering_key][1] += 1
+    got = defaultdict(lambda: [0, 0, 0])
+    for r in jobs.dead_letter_causes_job(spark, dirty_dir).collect():
+        got[r.gateway] = [a + b for a, b in zip(got[r.gateway], (r.n_messages, r.n_rows, r.lost_readings))]
+    assert got == want
+
+
 def test_publish_log_covers_both_tables(spark, sf0001):
     got = jobs.reconcile_publish_log_job(spark, sf0001).collect()
     messages = [r.message_id for r in spark.read.parquet(table_path(sf0001, "telemetry_messages")).collect()]
