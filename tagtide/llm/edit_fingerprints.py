@@ -42,6 +42,8 @@ _CELLS = 256
 _STEPS, _KINDS = 8192, 64
 #: Characters (padding included) that walk together.
 _TOGETHER = 1 << 20
+#: Characters whose steps are added up at a time.
+_BLOCK = 1 << 16
 
 
 def _stays() -> np.ndarray:
@@ -50,7 +52,7 @@ def _stays() -> np.ndarray:
     moves[:, -1] = True
     at = np.where(moves, np.arange(_STEPS), _STEPS)
     after = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1]
-    return (after - np.arange(_STEPS) + 1).astype(np.int64).ravel()
+    return (after - np.arange(_STEPS) + 1).astype(np.uint8).ravel()  # at most 255: so long a row of equal coins isn't drawn
 
 
 def _places() -> np.ndarray:
@@ -72,36 +74,56 @@ _BANDS = np.random.default_rng(5).permuted(np.tile(np.arange(SAMPLES), (BANDS, 1
 
 
 def _walk(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """For each text (code points), the step at which the walk reaches each character, and its end."""
-    out: list[np.ndarray] = [np.zeros(1, np.int64)] * len(texts)
+    """For each text (code points), how many steps the walk stays on each character.
+
+    Texts of similar length walk together, a window of characters at a time, so a
+    very long text needs little more than the byte for each character returned.
+    """
+    out: list[np.ndarray] = [np.zeros(0, np.uint8)] * len(texts)
     order = sorted((i for i, t in enumerate(texts) if len(t)), key=lambda i: -len(texts[i]))
     at = 0
     while at < len(order):
         longest = len(texts[order[at]])
         own = order[at:at + max(1, _TOGETHER // longest)]
         at += len(own)
-        kinds = np.zeros((longest, len(own)), np.int64)
-        for column, i in enumerate(own):
-            kinds[:len(texts[i]), column] = (texts[i] * np.uint32(2654435761) >> np.uint32(26)).astype(np.int64) * _STEPS
-        steps = np.zeros((longest + 1, len(own)), np.int64)
-        for i in range(longest):
-            now = steps[i]
-            steps[i + 1] = now + _STAYS[kinds[i] + (now & (_STEPS - 1))]
+        stays = np.zeros((longest, len(own)), np.uint8)
+        now = np.zeros(len(own), np.int64)
+        window = max(1, _TOGETHER // len(own))
+        for first in range(0, longest, window):
+            kinds = np.zeros((min(window, longest - first), len(own)), np.int64)
+            for column, i in enumerate(own):
+                part = texts[i][first:first + window]
+                kinds[:len(part), column] = (part * np.uint32(2654435761) >> np.uint32(26)).astype(np.int64) * _STEPS
+            for kind, stay in zip(kinds, stays[first:first + window]):
+                stay[:] = _STAYS[kind + (now & (_STEPS - 1))]
+                now += stay
         for column, i in enumerate(own):
-            out[i] = steps[:len(texts[i]) + 1, column].copy()
+            out[i] = stays[:len(texts[i]), column].copy()
     return out
 
 
+def _written(text: np.ndarray, stays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled places of what the walk wrote, and the character at each."""
+    starts = np.append(0, np.cumsum(np.add.reduceat(stays, np.arange(0, len(stays), _BLOCK), dtype=np.int64)))
+    place = _PLACES[np.arange(SAMPLES), (_PLACES < starts[-1]).argmax(axis=1)]
+    block = np.searchsorted(starts, place, "right") - 1
+    out = np.zeros(SAMPLES, np.uint64)
+    for i in np.unique(block):
+        inside = block == i
+        ends = np.cumsum(stays[i * _BLOCK:(i + 1) * _BLOCK], dtype=np.int64)
+        out[inside] = text[i * _BLOCK + np.searchsorted(ends, place[inside] - starts[i], "right")]
+    return place, out
+
+
 def fingerprints(texts: list[str | None]) -> list[str]:
     """The fingerprint of each text: a hexadecimal digit for each sample; empty for null and empty texts."""
     codes = [np.frombuffer((t or "").encode("utf-32-le"), np.uint32) for t in texts]
     out = []
-    for text, steps in zip(codes, _walk(codes)):
+    for text, stays in zip(codes, _walk(codes)):
         if not len(text):
             out.append("")
             continue
-        place = _PLACES[np.arange(SAMPLES), (_PLACES < steps[-1]).argmax(axis=1)]
-        written = text[np.searchsorted(steps, place, "right") - 1].astype(np.uint64)
+        place, written = _written(text, stays)
         bits = mix((place.astype(np.uint64) << np.uint64(21)) + written + np.uint64(1)) >> np.uint64(60)
         out.append("".join(map("0123456789abcdef".__getitem__, bits.tolist())))
     return out
