@@ -187,15 +187,17 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without gaps).  A null text is an empty one, whose only token is the end id;
     repeated rows and rows with a null id are packed like any others.
     """
-    pieces = stash(token_pieces(docs, id_col, text_col, path or tokenizer_path("word_bpe_49k.json"), capacity), "pieces")
+    # A number of its own for each piece, fixed as it is stored: equal rows and rows without an id spread over all shards.
+    pieces = stash(token_pieces(docs, id_col, text_col, path or tokenizer_path("word_bpe_49k.json"), capacity).withColumn(
+        "number", F.monotonically_increasing_id()), "pieces")
     shards = max(1, round(pieces.count() / SHARD_PIECES))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "piece"], kind="stable")
+        rows = rows.sort_values("number")
         sequence, rows["offset"] = pack(rows["length"].to_numpy(), capacity)
         rows["sequence_id"] = sequence * shards + rows["shard"]
         return rows[["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
 
-    shard = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("number"), F.lit(shards))
     return pieces.withColumn("shard", shard).groupBy("shard").applyInPandas(
         run, f"{_PIECE}, sequence_id long, offset long").withColumnRenamed("id", id_col)
