@@ -134,11 +134,27 @@ def test_packing_places_every_token_once(spark, sf0001, odd_docs):
     assert ((used.cumsum() - rows["length"]) == rows["offset"]).all() and used.sum().max() <= 2048
     assert used.ngroups <= 1.02 * rows["length"].sum() / 2048 + 1
     encoder = tokens.library_encoder(tokens.tokenizer_path("word_bpe_49k.json"))
-    assert rows["length"].sum() == sum(len(encoder.encode(r.text)) // 4 + 1 for r in docs.collect())
-
-
-def test_token_files_return_every_document(spark, odd_docs):
-    listed = token_store.write_token_files(odd_docs, files=3)
+    want = Counter()
+    for doc_id, text in docs.collect():
+        ids = encoder.encode(text) + bytes(4)
+        for piece, at in enumerate(range(0, len(ids), 4 * 2048)):
+            part = ids[at:at + 4 * 2048]
+            want[doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)] += 1
+    doc_ids = rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None)
+    assert Counter(zip(doc_ids, rows["piece"], rows["start"], rows["length"], rows["ids_crc32"])) == want
+
+
+def test_packing_spreads_copies_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 200)
+    rows = packing.pack_documents(spark.range(2000).selectExpr("cast(null as long) doc_id", "'the same text' text")).toPandas()
+    shards = (rows["sequence_id"] % 10).value_counts()
+    assert len(rows) == 2000 and len(shards) == 10 and shards.max() < 300
+
+
+@pytest.mark.parametrize("file_ids", [1, 60, token_store.FILE_IDS])
+def test_token_files_return_every_document(spark, odd_docs, file_ids):
+    listed = token_store.write_token_files(odd_docs, ranges=3, file_ids=file_ids)
+    assert file_ids > 1 or [r.n_docs for r in listed.collect()] == [1] * odd_docs.where("doc_id is not null").count()
     got = token_store.read_token_files(listed).orderBy("start").collect()
     encoder = tokens.library_encoder(tokens.tokenizer_path("byte_bpe_50k.json"))
     docs = odd_docs.where("doc_id is not null").orderBy("doc_id").collect()
@@ -153,7 +169,9 @@ def test_elias_fano_selects_every_number():
     r = np.random.default_rng(1)
     for values in (np.sort(r.integers(0, 10**9, 1000)), np.zeros(5, np.int64), np.arange(300), np.array([0, 2**40])):
         code = token_store.EliasFano.encode(values)
-        assert code.decode().tolist() == values.tolist() == [code.select(i) for i in range(len(values))]
+        assert values.tolist() == [code.select(i) for i in range(len(values))]
+        for first, count in ((0, len(values)), (1, len(values) - 1), (len(values) // 2, 1), (len(values) // 3, len(values) // 2), (0, 0)):
+            assert code.numbers(first, count).tolist() == values[first:first + count].tolist()
 
 
 def test_quality_on_held_out_labels(spark, sf001):
