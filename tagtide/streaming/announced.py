@@ -41,9 +41,10 @@ def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     """
     announced, waiting = state.get if state.exists else (0, pickle.dumps([]))
     arrived = []
+    # Most envelopes are small, so plain lists are used: each pandas operation would cost more than all the rest.
     for batch in batches:
-        announced = max([announced, *batch["announced"].dropna().astype(int)])
-        arrived += [list(x) for x in batch["fields"] if x is not None]
+        announced = max([announced, *(int(x) for x in batch["announced"].tolist() if not pd.isna(x))])
+        arrived += [list(x) for x in batch["fields"].tolist() if x is not None]
     arrived.sort(key=lambda fields: [x or "" for x in fields])  # a repeated micro-batch must choose the same ones
     if waiting is None:
         fates = [(x, SURPLUS) for x in arrived]
@@ -55,8 +56,8 @@ def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         else:
             fates, waiting = [(x, WAITING) for x in arrived], pickle.dumps(readings)
     state.update((int(announced), waiting))
-    yield pd.DataFrame({"envelope_id": pd.Series([key[0]] * len(fates), dtype="Int64"),
-                        "fields": [x for x, _ in fates], "fate": [x for _, x in fates]})
+    if fates:
+        yield pd.DataFrame({"envelope_id": [key[0]] * len(fates), "fields": [x for x, _ in fates], "fate": [x for _, x in fates]})
 
 
 def _as_text(column: str, kind: T.DataType) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tagtide import jobs
 from tagtide.plans.publish import envelopes_as_messages
 from tagtide.session import new_work_dir, table_path
 from tagtide.sources.messages import read_messages
+from tagtide.streaming import announced
 from tagtide.streaming.announced import account_for_envelopes, start_announced_stream
 
 
@@ -97,3 +100,9 @@ def test_interrupted_flush_publishes_once(spark, monkeypatch, broken_at):
     stream.option("checkpointLocation", f"{work}/reader").trigger(availableNow=True).start().awaitTermination()
     assert sorted(r.message_id for r in spark.table("sent_once").collect()) == ["0", "1", "2", "3", "4", "7"]
     assert [r.reading_id for r in publish.late_readings(spark, work).collect()] == [20]
+
+
+def test_manifest_alone_makes_no_rows():
+    state = SimpleNamespace(exists=False, update=lambda value: None)
+    told = pd.DataFrame({"envelope_id": [7], "fields": [None], "announced": [2.0]})
+    assert list(announced._settle((7,), iter([told]), state)) == []
