@@ -189,7 +189,7 @@ DISTRIBUTION_DAYS = dt.date(2026, 5, 5), dt.date(2026, 5, 9)
 def tag_value_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     """Median and outer percentiles of every tag over some days, from daily summaries."""
     dimension = load_tag_dimension(_table(spark, folder, "tag_entries"))
-    facts = ingest.route_messages(_messages(spark, folder), dimension).where(F.col("target") == ingest.FACT_TABLE)
+    facts = ingest.fact_readings(_messages(spark, folder), dimension, "tag_name", "payload_timestamp", "value")
     summaries = DailySummaries(new_work_dir(spark, "summaries"))
     summaries.add(facts, "all")
     return summaries.between(spark, *DISTRIBUTION_DAYS, {"p05": 0.05, "p50": 0.5, "p95": 0.95})

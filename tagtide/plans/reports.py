@@ -14,7 +14,7 @@ from tagtide.functions import envelope as env
 from tagtide.operators.dimension import TagDimension
 from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.envelope import judge
-from tagtide.plans.ingest import FACT_TABLE, route_messages
+from tagtide.plans.ingest import fact_readings, route_messages
 from tagtide.sources.messages import body_is_utf8
 
 HOUR_MICROS = 3_600_000_000
@@ -84,7 +84,7 @@ def tag_hourly_history(messages: DataFrame, dimension: TagDimension) -> DataFram
     only one row per tag and hour is ordered along the tag's whole history, so a
     tag with very many readings doesn't end in one task.
     """
-    facts = route_messages(messages, dimension).where((F.col("target") == FACT_TABLE) & F.col("value").isNotNull())
+    facts = fact_readings(messages, dimension, "tag_name", "payload_timestamp", "value").where("value is not null")
     at = F.unix_micros("payload_timestamp")
     instants = facts.select("tag_name", (at - F.pmod(at, F.lit(HOUR_MICROS))).alias("start"), at.alias("at"), "value")
     instants = instants.groupBy("tag_name", "start", "at").agg(F.max("value").alias("value"))
@@ -169,28 +169,30 @@ DAY_MICROS = 24 * HOUR_MICROS
 def tag_reporting_gaps(messages: DataFrame, dimension: TagDimension) -> DataFrame:
     """Per registered tag with both ids: how often and when it reported, and its longest silence.
 
-    Reading times are ordered within a tag's day, and only one row per day along its whole history,
-    so a tag with very many readings doesn't end in one task.  Of equally long gaps the earliest counts.
+    Reading times are ordered within a tag's hour, one row per hour within its day, and one row per
+    day along its whole history, so a tag with very many readings doesn't end in one task.  Of equally
+    long gaps the earliest counts.
     """
-    facts = route_messages(messages, dimension).where(F.col("target") == FACT_TABLE)
-    at = F.unix_micros("payload_timestamp")
-    instants = facts.select("tag_name", F.floor(at / DAY_MICROS).alias("day"), at.alias("at")).distinct()
+    facts = fact_readings(messages, dimension, "tag_name", "payload_timestamp")
+    instants = facts.select("tag_name", F.unix_micros("payload_timestamp").alias("first")).distinct()
 
     def gap(start, end):
         """Sorts by length, then earliest first."""
         return F.struct((end - start).alias("length"), (-start).alias("earlier"))
 
-    following = F.lead("at").over(Window.partitionBy("tag_name", "day").orderBy("at"))
-    days = instants.withColumn("next", following).groupBy("tag_name", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
-        F.max(F.when(F.col("next").isNotNull(), gap(F.col("at"), F.col("next")))).alias("within"))
-    before = F.lag("last").over(Window.partitionBy("tag_name").orderBy("day"))
-    tags = days.withColumn("before", before).groupBy("tag_name").agg(
-        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("within").alias("within"),
-        F.max(F.when(F.col("before").isNotNull(), gap(F.col("before"), F.col("first")))).alias("between"))
-    longest = F.greatest("within", "between")
+    spans = instants.select("tag_name", "first", F.col("first").alias("last"), F.lit(1).cast("long").alias("n"),
+                            F.lit(None).cast("struct<length:long,earlier:long>").alias("gap"))
+    for length in (HOUR_MICROS, DAY_MICROS, None):
+        keys = ["tag_name", "span"] if length else ["tag_name"]
+        if length:
+            spans = spans.withColumn("span", F.floor(F.col("first") / length))
+        before = F.lag("last").over(Window.partitionBy(*keys).orderBy("first"))
+        between = F.when(F.col("before").isNotNull(), gap(F.col("before"), F.col("first")))
+        spans = spans.withColumn("before", before).groupBy(*keys).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+            F.max(F.greatest("gap", between)).alias("gap"))
     registered = dimension.frame.where("tag_id is not null and asset_id is not null").select("tag_name", "asset_id")
-    return registered.join(tags.withColumn("gap", longest), "tag_name", "left").select(
+    return registered.join(spans, "tag_name", "left").select(
         "tag_name", "asset_id", F.coalesce("n", F.lit(0)).alias("n_instants"),
         F.timestamp_micros("first").alias("first_reading"), F.timestamp_micros("last").alias("last_reading"),
         F.timestamp_micros(-F.col("gap.earlier")).alias("gap_start"),

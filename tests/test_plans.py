@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tagtide import jobs
 from tagtide.operators.dimension import load_tag_dimension
 from tagtide.operators.encode import pack_envelopes
 from tagtide.plans import ingest
@@ -84,3 +85,8 @@ def test_large_dimension_falls_back_to_a_shuffle_join_with_equal_results(spark,
         assert Counter(map(repr, routed.drop("payload").collect())) == broadcast_rows
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reporting_gaps_parse_each_time_once(spark, sf001):
+    plan = jobs.tag_reporting_gaps_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
