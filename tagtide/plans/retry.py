@@ -12,7 +12,7 @@ from tagtide.operators.dimension import DEFAULT_ALARM_KEY, load_tag_dimension
 from tagtide.operators.enrich import REASON_NOT_FOUND
 from tagtide.operators.schema_docs import conform_to_schema
 from tagtide.plans.ingest import (ERROR_TABLE, FACT_TABLE, MISSED_SCHEMA, MISSED_TABLE, IngestTargets, enrich_records, missed_rows,
-                                  processing_instant, route, table_rows)
+                                  place, processing_instant, route, table_rows)
 from tagtide.sources.snapshots import record
 from tagtide.sources.tables import write_commit
 
@@ -37,14 +37,14 @@ def retry_lookup_errors(spark: SparkSession, targets: IngestTargets, tag_entries
         runs = [r.run for r in judged.where(F.col("reason") != REASON_NOT_FOUND).select("run").distinct().collect()]
         if not runs:
             return 0
-        judged, name = judged.where(F.col("run").isin(runs)), f"retry-{uuid.uuid4().hex}"
+        placed, name = place(judged.where(F.col("run").isin(runs))), f"retry-{uuid.uuid4().hex}"
         rows = {table: conform_to_schema(frame, targets.schemas[table])
-                for table, frame in table_rows(judged, processing_instant(now)).items() if table in (FACT_TABLE, ERROR_TABLE)}
+                for table, frame in table_rows(placed, processing_instant(now)).items() if table in (FACT_TABLE, ERROR_TABLE)}
         errors = state.read(ERROR_TABLE, targets.schemas[ERROR_TABLE], only=runs)
         reason = F.col(f"`{errors.columns[1]}`")
         write_commit(rows[FACT_TABLE], targets.paths[FACT_TABLE], name)
         write_commit(rows[ERROR_TABLE].unionByName(errors.where(reason != REASON_NOT_FOUND)), targets.paths[ERROR_TABLE], name)
-        write_commit(missed_rows(judged), targets.paths[MISSED_TABLE], name)
+        write_commit(missed_rows(placed), targets.paths[MISSED_TABLE], name)
         record(spark, targets.log, name, [(table, name) for table in (FACT_TABLE, ERROR_TABLE, MISSED_TABLE)],
                [(table, run) for table in (ERROR_TABLE, MISSED_TABLE) for run in runs])
         return len(runs)
