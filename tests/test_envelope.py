@@ -35,6 +35,9 @@ BODY_CASES = [
     # trailing text that ends like a wrapped body, and number forms of Java
     ('{"A":[{"q":1}]},{"~end-of-body~":[]}] junk {"B":', False), ('{"ABC":[{"q":"192d"}]}', False),
     ('{"ABC":[{"v":"21.5F"}]}', False), ('{"ABC":[{"v":"0x1p3"}]}', False),
+    # whole numbers at the length where their shape no longer tells that they fit
+    ('{"ABC":[{"q":999999999},{"q":-999999999},{"q":"2000000000"},{"q":"0000000000007"}]}', True),
+    ('{"ABC":[{"q":9999999999}]}', False), ('{"ABC":[{"q":"-"}]}', False), ('{"ABC":[{"v":"1.5.2"}]}', False),
     (None, False),
 ]
 
