@@ -33,9 +33,8 @@ def data_files(rows: DataFrame) -> list[DataFile]:
     """The files that hold the rows of a table.  Only their footers are read; the driver lists them for any scan."""
     if not rows.inputFiles():
         return []
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    files = rows.select(folder.alias("folder"), "_metadata.file_path", "_metadata.file_size").groupBy("folder", "file_path", "file_size")
-    return [DataFile(r.folder, r.file_size, r.n) for r in files.agg(F.count(F.lit(1)).alias("n")).collect()]
+    files = rows.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path", "file_size")
+    return [DataFile(r.file_path.split("/")[-2], r.file_size, r.n) for r in files.agg(F.count(F.lit(1)).alias("n")).collect()]
 
 
 def _unfit(file: DataFile, target: int) -> bool:
@@ -54,9 +53,13 @@ def _write_even(rows: DataFrame, path: str, folder: str, size: int, target: int)
     Small files are often larger together than their rows in one file; when that leaves files too
     small, they are written once more by the size that they have now.
     """
-    for _ in range(3):
-        # rows are dealt out in turn, since merging whole partitions would leave files of any size
-        write_commit(rows.repartition(max(1, round(size / target))), path, folder, replace=True)
+    partitions = rows.rdd.getNumPartitions()
+    for attempt in range(3):
+        wanted = max(1, round(size / target))
+        # Many small files are read one after another into each new one.  Where that can't come out even, or
+        # hasn't, rows are dealt out in turn, which takes a shuffle.
+        even = rows.coalesce(wanted) if attempt == 0 and partitions >= 2 * wanted else rows.repartition(wanted)
+        write_commit(even, path, folder, replace=True)
         files = data_files(rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{folder}"))
         if is_compact(files, target):
             return

@@ -85,3 +85,20 @@ def test_files_come_near_the_target_size(spark):
     assert len(files) > 3 and all(target / 2 <= f.size <= 2 * target for f in files)
     assert table.exceptAll(rows).isEmpty() and table.count() == 60_000
     assert not compaction.compact(spark, log, paths, {"t": rows.schema}, target)
+
+
+def test_small_files_are_merged_without_a_shuffle(spark, monkeypatch):
+    root = new_work_dir(spark, "test-merge")
+    paths, log, rows = {"t": f"{root}/t"}, f"{root}/log", spark.range(8_000)
+    for part in range(8):
+        compaction.write_commit(rows.where(F.col("id") % 8 == part).coalesce(1), paths["t"], f"c{part}")
+        compaction.record(spark, log, f"c{part}", [("t", f"c{part}")])
+
+    def refused(*args):
+        raise AssertionError("rows were shuffled")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "repartition", refused)
+        assert compaction.compact(spark, log, paths, {"t": rows.schema})
+    table = compaction.Snapshot(spark, log, paths).read("t", rows.schema)
+    assert len(compaction.data_files(table)) == 1 and table.count() == 8_000 and table.exceptAll(rows).isEmpty()
